@@ -8,3 +8,12 @@ Every operator is a plain ``DataFrame -> DataFrame`` function, and every job in
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (mapInPandas,
+# mapInArrow, foreachBatch) are shipped with the task, so executors do not
+# need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
