@@ -1,12 +1,14 @@
 """Authorship rows parsed from address text, and per-author / per-paper statistics.
 
-Both parsers work inside each record with Spark's higher-order array
-functions: the address text is split into pieces, each author of the paper
-is paired with the institutions of the pieces that name them, repeated rows
-are removed with ``array_distinct`` and only then exploded. No shuffle is
-needed, because every authorship row comes from exactly one record, and the
-rows keep the DOI partitioning of the deduplicated records, so the later
-per-author windows and per-paper aggregates run without another exchange.
+Both parsers turn a record's address text into rows ``(doi, name,
+institution)``, one per name a piece of the text lists and institution of
+that piece, and its author list into rows ``(doi, author)``. A left join on
+``(doi, author = name)`` pairs every author with the institutions of the
+pieces naming them; an author no piece names keeps one row with a null
+institution. The work per paper is linear in the size of its author list
+and address text (a paper with thousands of authors costs thousands of
+rows, not millions of comparisons), and the join key spreads the rows of
+even the largest papers over many tasks.
 """
 
 from __future__ import annotations
@@ -22,20 +24,22 @@ from collabscope.operators.countries import attach_countries
 AUTHORSHIP_COLUMNS = ("doi", "author", "institution", "country")
 
 
-def _pair_authors(authors: Column, pieces: Column, names_field: str, parts_field: str) -> Column:
-    """For each author: one (author, institution) per institution of the pieces naming them.
+def pair_authors(authors: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Pair ``(doi, author)`` rows with ``(doi, name, institution)`` rows naming them.
 
-    An author named by no piece, or only by pieces without institutions, gets
-    one row with a null institution.
+    Repeated authors of one paper count once, and repeated
+    (author, institution) pairs collapse. An author named by no piece gets one
+    row with a null institution.
     """
+    a = authors.filter(F.col("author").isNotNull()).distinct()
+    p = pieces.select(F.col("doi").alias("_pdoi"), F.col("name").alias("_name"), "institution")
+    joined = a.join(p, (a["doi"] == p["_pdoi"]) & (a["author"] == p["_name"]), "left")
+    return joined.select("doi", "author", "institution").distinct()
 
-    def per_author(a):
-        hits = F.filter(pieces, lambda p: F.array_contains(p[names_field], a))
-        insts = F.flatten(F.transform(hits, lambda p: p[parts_field]))
-        insts = F.when(F.size(insts) > 0, insts).otherwise(F.array(F.lit(None).cast("string")))
-        return F.transform(insts, lambda i: F.struct(a.alias("author"), i.alias("institution")))
 
-    return F.array_distinct(F.flatten(F.transform(authors, per_author)))
+def author_list(records: DataFrame, authors_col: str) -> DataFrame:
+    """``(doi, author)`` rows from an author list separated by ``; ``."""
+    return records.select("doi", F.explode(F.split(F.col(authors_col), "; ")).alias("author"))
 
 
 # ---------------------------------------------------------------- WoS, bracketed
@@ -71,9 +75,11 @@ def wos_country_token(institution: Column) -> Column:
 
 def explode_bracketed_addresses(records: DataFrame, authors_col="author_full_names", text_col="addresses_w") -> DataFrame:
     """One row per paper, author and institution from WoS bracketed address text (no country)."""
-    authors = F.array_distinct(F.split(F.col(authors_col), "; "))
-    rows = _pair_authors(authors, bracketed_pieces(F.col(text_col)), "names", "parts")
-    return records.select("doi", F.inline(rows))
+    pieces = records.select("doi", F.explode(bracketed_pieces(F.col(text_col))).alias("_p"))
+    named = pieces.select(
+        "doi", F.explode(F.array_distinct(F.col("_p.names"))).alias("name"), F.col("_p.parts")[0].alias("institution")
+    )
+    return pair_authors(author_list(records, authors_col), named)
 
 
 def wos_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list | None = None) -> DataFrame:
@@ -127,11 +133,13 @@ def explode_inline_addresses(
     records: DataFrame, country_names: list[str], authors_col="authors", text_col="addresses_s"
 ) -> DataFrame:
     """One row per paper, author and institution from Scopus inline address text (no country)."""
-    authors = F.array_distinct(F.split(F.col(authors_col), "; "))
-    pieces = F.coalesce(inline_pieces(F.col(text_col), country_cut_pattern(country_names)),
-                        F.array().cast("array<struct<names:array<string>,parts:array<string>>>"))
-    rows = _pair_authors(authors, pieces, "names", "parts")
-    return records.select("doi", F.inline(rows))
+    pieces = records.select(
+        "doi", F.explode(inline_pieces(F.col(text_col), country_cut_pattern(country_names))).alias("_p")
+    )
+    named = pieces.select(
+        "doi", F.col("_p.names")[0].alias("name"), F.explode(F.col("_p.parts")).alias("institution")
+    )
+    return pair_authors(author_list(records, authors_col), named)
 
 
 def scopus_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list) -> DataFrame:

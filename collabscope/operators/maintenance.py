@@ -29,25 +29,27 @@ def patch_rows(df: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFram
     """Overwrite the edited columns of rows whose key appears in ``edits``; other rows stay as they are.
 
     The edits are validated first (a failed check writes nothing). Edit keys
-    that match no row are ignored; the row count never changes.
+    that match no row are ignored; the row count never changes, since the
+    check guarantees at most one edit per key.
     """
     check_edits(edits, keys)
     cols = [c for c in edits.columns if c not in keys and c in df.columns]
-    e = edits.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
-    cond = [df[k].eqNullSafe(e[k]) for k in keys]
+    e = edits.select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        *[F.col(c).alias(f"_new_{c}") for c in cols],
+        F.lit(True).alias("_hit"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
     j = df.join(e, cond, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    out = [
-        F.when(hit, F.col(f"_new_{c}")).otherwise(df[c]).alias(c) if c in cols else df[c].alias(c)
-        for c in df.columns
-    ]
+    out = [F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
     return j.select(*out)
 
 
 def delete_rows(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove rows whose key is listed; repeated delete keys are harmless."""
-    k = keys_df.select(*keys).distinct()
-    cond = [df[c].eqNullSafe(k[c]) for c in keys]
+    k = keys_df.select(*[F.col(c).alias(f"_key_{c}") for c in keys]).distinct()
+    cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys]
     return df.join(k, cond, "left_anti")
 
 

@@ -21,9 +21,18 @@ MANIFEST_SCHEMA = "path string, n_rows bigint"
 
 
 def _filesystem(path: str):
+    """The Arrow file system of ``path`` and the path within it.
+
+    Plain paths and ``file:`` URIs (with one or three slashes, as Spark and
+    Hadoop write them) are local; other URIs go to Arrow's URI resolution.
+    """
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
 
 
 def write_feather(df: DataFrame, out_dir: str, codec: str = "zstd", level: int = 5) -> DataFrame:
@@ -70,7 +79,9 @@ def scan_feather(spark: SparkSession, manifest: DataFrame, schema: StructType) -
     """Read the Arrow IPC files listed in ``manifest.path`` with ``schema``, one task per file."""
     paths = manifest.select("path").distinct()
     n = max(1, paths.count())
-    paths = paths.repartition(n, "path")
+    # range partitioning never splits one key and spreads distinct keys evenly,
+    # so each task reads about one file
+    paths = paths.repartitionByRange(n, "path")
     names = [f.name for f in schema.fields]
 
     def read_files(batches: Iterator) -> Iterator:
