@@ -23,7 +23,7 @@ def to_int(c) -> Column:
     Safe under ANSI mode: text that is not a whole number, or does not fit an
     int, gives null instead of an error.
     """
-    t = F.trim(_col(c))
+    t = F.trim(_col(c).cast("string"))
     digits = F.regexp_extract(t, r"^[+-]?[0-9]+", 0)
     return F.when(t.rlike(_WHOLE_NUMBER), digits.try_cast("int"))
 

@@ -242,26 +242,34 @@ def merge_sources(wos_winners: DataFrame, scopus_winners: DataFrame) -> DataFram
     Each side's record is kept whole as a struct, ``w`` or ``s``; the flat
     columns follow the reconciliation rules: the smaller year, the larger page
     count, Scopus-first fields, WoS-when-present fields and fields kept from
-    both sides with ``_w`` / ``_s`` suffixes. Both inputs are partitioned by
-    ``doi`` already, so the sort-merge join adds no shuffle.
+    both sides with ``_w`` / ``_s`` suffixes. A field one side lacks reads as
+    null. Both inputs are partitioned by ``doi`` already, so the sort-merge
+    join adds no shuffle.
     """
-    w = _side(wos_winners, "w")
-    s = _side(scopus_winners, "s")
-    j = w.join(s, "doi", "full")
+    w_fields = {c for c in wos_winners.columns if c != "doi"}
+    s_fields = {c for c in scopus_winners.columns if c != "doi"}
+
+    def w(c: str) -> Column:
+        return F.col(f"w.{c}") if c in w_fields else F.lit(None).cast("string")
+
+    def s(c: str) -> Column:
+        return F.col(f"s.{c}") if c in s_fields else F.lit(None).cast("string")
+
+    j = _side(wos_winners, "w").join(_side(scopus_winners, "s"), "doi", "full")
     in_w = F.coalesce(F.col("_in_w"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     cols = [
         "doi",
         F.when(in_w & in_s, BOTH).when(in_w, WOS).otherwise(SCOPUS).alias("datasource"),
-        F.least(to_int("w.year"), F.col("s.year")).alias("year"),
-        F.greatest(to_int("w.page_count"), to_int("s.page_count")).alias("page_count"),
+        F.least(to_int(w("year")), to_int(s("year"))).alias("year"),
+        F.greatest(to_int(w("page_count")), to_int(s("page_count"))).alias("page_count"),
     ]
-    cols += [F.coalesce(F.col(f"s.{c}"), F.col(f"w.{c}")).alias(c) for c in SCOPUS_FIRST]
-    cols += [F.when(in_w, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in WOS_WHEN_PRESENT]
+    cols += [F.coalesce(s(c), w(c)).alias(c) for c in SCOPUS_FIRST]
+    cols += [F.when(in_w, w(c)).otherwise(s(c)).alias(c) for c in WOS_WHEN_PRESENT]
     for c in KEPT_FROM_BOTH:
-        cols += [F.col(f"w.{c}").alias(f"{c}_w"), F.col(f"s.{c}").alias(f"{c}_s")]
-    cols += [F.col(f"w.{c}").alias(c) for c in WOS_ONLY]
-    cols += [F.col(f"s.{c}").alias(c) for c in SCOPUS_ONLY]
+        cols += [w(c).alias(f"{c}_w"), s(c).alias(f"{c}_s")]
+    cols += [w(c).alias(c) for c in WOS_ONLY]
+    cols += [s(c).alias(c) for c in SCOPUS_ONLY]
     cols += ["w", "s"]
     return j.select(*cols)
 
