@@ -46,6 +46,17 @@ def patch_rows(df: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFram
     return j.select(*out)
 
 
+def patch_table(df: DataFrame, edits: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Apply ``edits`` and write the patched table to ``path`` as Parquet; return it read back.
+
+    The edit set is checked before anything is written, so a rejected edit
+    set leaves ``path`` untouched.
+    """
+    patched = patch_rows(df, edits, keys)
+    patched.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def delete_rows(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove rows whose key is listed; repeated delete keys are harmless."""
     k = keys_df.select(*[F.col(c).alias(f"_key_{c}") for c in keys]).distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from collabscope import config
 from collabscope.config import CountryPair
 from collabscope.functions import to_int
+from collabscope.session import ensure_checkpoint_dir
 from collabscope.sources.tables import collect_lookup
 
 # Shared fields resolved as "Scopus value, else WoS value".
@@ -274,20 +275,24 @@ def merge_sources(wos_winners: DataFrame, scopus_winners: DataFrame) -> DataFram
     return j.select(*cols)
 
 
-def assign_ids(df: DataFrame, order_col: str = "doi", id_col: str = "pub_num") -> DataFrame:
+def assign_ids(df: DataFrame, order_col: str | Sequence[str] = "doi", id_col: str = "pub_num") -> DataFrame:
     """Consecutive ids from 1 in ``order_col`` order, computed without a single-task window.
 
     The rows are range-partitioned and sorted on the key, numbered within
     each partition, and checkpointed to the session's checkpoint folder so
     the numbering is fixed and survives executor loss. A table with one row
     per partition (bounded by the partition count, so safe to broadcast)
-    gives each partition its offset.
+    gives each partition its offset. Rows with equal keys get distinct ids
+    in no particular order.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = [order_col] if isinstance(order_col, str) else list(order_col)
+    order = [F.col(k).asc_nulls_last() for k in keys]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, F.col(order_col).asc_nulls_last())
-        .sortWithinPartitions(F.col(order_col).asc_nulls_last())
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id().cast("long"))
         .withColumn("_mono", F.monotonically_increasing_id())
     )
