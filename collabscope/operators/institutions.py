@@ -227,9 +227,14 @@ def finished_prior(prior: DataFrame) -> DataFrame:
 
 
 def apply_standard_names(authorships: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the stored standard name by datasource, institution and country (exact match)."""
-    lookup = small_lookup(names.select("datasource", "institution", "country", "standardized_name"))
-    return authorships.join(lookup, ["datasource", "institution", "country"], "left")
+    """Add the stored standard name by datasource, institution and country (exact match).
+
+    The earlier run may list one key more than once; one of its rows is used,
+    so every authorship row comes out exactly once.
+    """
+    keys = ["datasource", "institution", "country"]
+    lookup = names.select(*keys, "standardized_name").dropDuplicates(keys)
+    return authorships.join(lookup, keys, "left")
 
 
 def group_institutions(df: DataFrame, groups: DataFrame, name_col: str = "standardized_name") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from collabscope.operators.authorships import AUTHORSHIP_COLUMNS
 from collabscope.plans.authorship_jobs import worklist
 from collabscope.plans.corpus import Corpus
 from collabscope.session import new_work_dir
+from collabscope.sources.sinks import write_stage
 
 KEYS = ["institution", "country", "datasource"]
 
@@ -28,28 +30,27 @@ def resume_standardization(
 ) -> DataFrame:
     """Restartable standardization: keep finished rows of the earlier run, resolve the rest in saved batches.
 
-    Rows still to do are split into ``n_batches`` hash buckets of their key.
-    Each bucket is anti-joined against what ``out_dir`` already holds, resolved
-    and appended, so a stop loses at most the batch in flight and a rerun
-    after completion writes nothing new.
+    The rows still to do are written once as a stage and split into
+    ``n_batches`` hash buckets of their key. Each bucket is anti-joined
+    against what ``out_dir`` already holds, resolved and appended, so a stop
+    loses at most the batch in flight and a rerun after completion writes
+    nothing new.
     """
     c = Corpus(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "standardization")
     done_path = f"{out_dir}/resolved"
-    wl = worklist(c)
-    finished = inst.finished_prior(c.table("prior_resolutions")).select(*KEYS, "standardized_name")
+    wl = write_stage(worklist(c), f"{out_dir}/worklist")
+    finished = inst.finished_prior(c.table("prior_resolutions")).select(*KEYS, "standardized_name").dropDuplicates(KEYS)
     kept = wl.select(*KEYS).join(finished, KEYS, "inner").select(*KEYS, "standardized_name", F.lit(True).alias("resumed"))
-    todo = wl.join(finished.select(*KEYS), KEYS, "left_anti")
+    todo = write_stage(wl.join(finished.select(*KEYS), KEYS, "left_anti"), f"{out_dir}/todo")
+    canonical = c.table("canonical_institutions")
     bucket = F.pmod(F.xxhash64(*KEYS), F.lit(n_batches))
     for b in range(n_batches):
         part = todo.filter(bucket == b)
-        try:
-            saved = spark.read.parquet(done_path).select(*KEYS)
-            part = part.join(saved, KEYS, "left_anti")
-        except Exception as exc:  # nothing saved yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        resolved = inst.standardize_institutions(part, c.table("canonical_institutions"))
+        saved = _read_saved(spark, done_path)
+        if saved is not None:
+            part = part.join(saved.select(*KEYS), KEYS, "left_anti")
+        resolved = inst.standardize_institutions(part, canonical)
         resolved.select(*KEYS, "standardized_name").write.mode("append").parquet(done_path)
     fresh = spark.read.parquet(done_path).join(wl.select(*KEYS), KEYS, "inner").select(
         *KEYS, "standardized_name", F.lit(False).alias("resumed")
@@ -57,6 +58,16 @@ def resume_standardization(
     return kept.unionByName(fresh)
 
 
+def _read_saved(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows already resolved by earlier batches, or None before the first one is saved."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def resolve_names_with_resolver(
     spark: SparkSession,
     tables_dir: str,
