@@ -599,6 +599,227 @@ FROM latest l JOIN stats s ON l.id = s.id
 """
 
 
+# ---------------------------------------------------------------- authorships
+
+
+def _country(token: str) -> str:
+    """Struct of (country, code, match) for a country token, from the alias table."""
+    return f"""(
+  SELECT CASE
+    WHEN {token} IS NULL THEN NULL
+    WHEN count(*) FILTER (WHERE lower(a.alias) = lower({token})) > 0 THEN
+      {{'country': arg_min(a.country, a.alias) FILTER (WHERE lower(a.alias) = lower({token})),
+        'code': arg_min(a.code, a.alias) FILTER (WHERE lower(a.alias) = lower({token})), 'match': 'exact'}}
+    WHEN length(regexp_replace({token}, '[^\\pL]', '', 'g')) >= 6
+         AND count(*) FILTER (WHERE levenshtein(lower({token}), lower(a.alias)) = 1) = 1 THEN
+      {{'country': any_value(a.country) FILTER (WHERE levenshtein(lower({token}), lower(a.alias)) = 1),
+        'code': any_value(a.code) FILTER (WHERE levenshtein(lower({token}), lower(a.alias)) = 1), 'match': 'fuzzy'}}
+    ELSE {{'country': NULL::VARCHAR, 'code': NULL::VARCHAR, 'match': 'none'}}
+  END
+  FROM country_aliases a
+)"""
+
+
+AUTHORSHIP_CTES = r"""
+, wos_pieces AS (
+  SELECT doi, piece FROM (
+    SELECT doi, unnest(string_split(regexp_replace(addresses_w, '^\[', ''), '; [')) AS piece
+    FROM wos_winners WHERE addresses_w IS NOT NULL
+  ) WHERE instr(piece, ']') > 0
+),
+wos_named AS (
+  SELECT DISTINCT doi, unnest(string_split(regexp_extract(piece, '(?s)^(.*)\]', 1), '; ')) AS name,
+    nullif(trim(regexp_extract(piece, '(?s)^[^\]]*\](.*)$', 1)), '') AS institution
+  FROM wos_pieces
+),
+wos_authors AS (
+  SELECT DISTINCT doi, unnest(string_split(author_full_names, '; ')) AS author FROM wos_winners
+),
+wos_pairs AS (
+  SELECT DISTINCT a.doi, a.author, n.institution
+  FROM wos_authors a LEFT JOIN wos_named n ON a.doi = n.doi AND a.author = n.name
+),
+wos_tokens AS (
+  SELECT *, CASE WHEN ends_with(t2, 'USA') THEN 'USA' ELSE t2 END AS token FROM (
+    SELECT *, trim(replace(t1, ' (data truncated to fit)', '')) AS t2 FROM (
+      SELECT *, CASE WHEN instr(institution, ',') > 0
+        THEN trim(regexp_extract(institution, '([^,]*)$', 1)) END AS t1 FROM wos_pairs))
+),
+sco_pattern AS (
+  SELECT '.+?(?:, (?:' || string_agg('\Q' || alias || '\E', '|' ORDER BY length(alias) DESC, alias)
+    || ')(?:,|$)|$)' AS pat
+  FROM (SELECT DISTINCT alias FROM country_aliases WHERE alias IS NOT NULL AND alias <> '')
+),
+sco_pieces AS (
+  SELECT doi, trim(regexp_replace(p, '\s+', ' ', 'g')) AS piece
+  FROM (SELECT doi, unnest(string_split(addresses_s, ';')) AS p FROM sco_winners WHERE addresses_s IS NOT NULL)
+),
+sco_named AS (
+  SELECT DISTINCT doi, name, institution FROM (
+    SELECT doi, name, trim(regexp_replace(regexp_replace(part, '^\s*,', ''), ',\s*$', '')) AS institution
+    FROM (
+      SELECT doi, split_part(piece, ',', 1) AS name,
+        unnest(regexp_extract_all(substring(piece, instr(piece, ',') + 1), '(' || (SELECT pat FROM sco_pattern) || ')', 1))
+          AS part
+      FROM sco_pieces WHERE instr(piece, ',') > 0
+    )
+  ) WHERE institution <> ''
+),
+sco_authors AS (
+  SELECT DISTINCT doi, unnest(string_split(authors, '; ')) AS author FROM sco_winners
+),
+sco_pairs AS (
+  SELECT DISTINCT a.doi, a.author, n.institution
+  FROM sco_authors a LEFT JOIN sco_named n ON a.doi = n.doi AND a.author = n.name
+),
+sco_tokens AS (
+  SELECT *, CASE WHEN instr(institution, ',') > 0 THEN trim(regexp_extract(institution, '([^,]*)$', 1)) END AS token
+  FROM sco_pairs
+),
+wos_auth AS (
+  SELECT doi, author, institution, (SELECT r.country FROM (SELECT """ + _country("token") + r""" AS r)) AS country
+  FROM wos_tokens
+),
+sco_auth AS (
+  SELECT doi, author, institution, (SELECT r.country FROM (SELECT """ + _country("token") + r""" AS r)) AS country
+  FROM sco_tokens
+),
+wos_classified AS (
+  SELECT *,
+    (count(DISTINCT country) OVER (PARTITION BY doi, author)
+      + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY doi, author))::BIGINT AS n_auth_countries,
+    CASE WHEN bool_or(country = 'Switzerland') OVER (PARTITION BY doi, author)
+           AND bool_or(country = 'India') OVER (PARTITION BY doi, author) THEN 'Both'
+         WHEN bool_or(country = 'Switzerland') OVER (PARTITION BY doi, author) THEN 'Swiss'
+         WHEN bool_or(country = 'India') OVER (PARTITION BY doi, author) THEN 'India'
+         ELSE 'None' END AS auth_cat
+  FROM wos_auth
+),
+worklist AS (
+  SELECT institution, country, datasource, count(DISTINCT doi)::BIGINT AS n_papers,
+    count(DISTINCT author)::BIGINT AS n_auth
+  FROM (SELECT *, 'WoS' AS datasource FROM wos_auth UNION ALL SELECT *, 'Scopus' FROM sco_auth)
+  WHERE country IN ('Switzerland', 'India')
+  GROUP BY institution, country, datasource
+),
+swiss_rows AS (
+  SELECT doi, 'WoS' AS datasource, author, institution, country FROM wos_auth WHERE country = 'Switzerland'
+  UNION ALL
+  SELECT doi, 'Scopus', author, institution, country FROM sco_auth WHERE country = 'Switzerland'
+),
+named_rows AS (
+  SELECT r.*, p.standardized_name FROM swiss_rows r LEFT JOIN (
+    SELECT DISTINCT ON (datasource, institution, country) datasource, institution, country, standardized_name
+    FROM prior_resolutions
+  ) p ON r.datasource = p.datasource AND r.institution = p.institution AND r.country = p.country
+)
+"""
+
+
+def _with_authorships(body: str) -> str:
+    return f"WITH {IMPORT_CTES} {AUTHORSHIP_CTES} {body}"
+
+
+WOS_AUTHORSHIPS_SQL = _with_authorships("SELECT doi, author, institution, country FROM wos_auth")
+SCOPUS_AUTHORSHIPS_SQL = _with_authorships("SELECT doi, author, institution, country FROM sco_auth")
+AUTHOR_CLASSIFICATION_SQL = _with_authorships("SELECT * FROM wos_classified")
+UNNEST_AUTHOR_DETAILS_SQL = AUTHOR_CLASSIFICATION_SQL
+AUTHOR_DETAILS_NESTED_SQL = _with_authorships("""
+SELECT doi, count(*)::BIGINT AS n_rows,
+  list({'author': author, 'institution': institution, 'country': country, 'n_auth_countries': n_auth_countries,
+        'auth_cat': auth_cat} ORDER BY author ASC NULLS LAST, institution ASC NULLS LAST, country ASC NULLS LAST)
+    AS author_details
+FROM wos_classified GROUP BY doi
+""")
+
+PUBLICATION_STATS_SQL = _with_authorships("""
+, rows AS (
+  SELECT m.pub_num, r.author, r.institution, r.country
+  FROM merged m JOIN wos_auth r ON m.doi = r.doi WHERE m.datasource IN ('WoS', 'Both')
+  UNION ALL
+  SELECT m.pub_num, r.author, r.institution, r.country
+  FROM merged m JOIN sco_auth r ON m.doi = r.doi WHERE m.datasource = 'Scopus'
+),
+per_author AS (
+  SELECT pub_num, author, bool_or(country = 'Switzerland') AS ch, bool_or(country = 'India') AS ind
+  FROM rows GROUP BY pub_num, author
+),
+stats AS (
+  SELECT pub_num,
+    (count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_countries,
+    count(DISTINCT author)::BIGINT AS n_authors,
+    (count(DISTINCT institution) + max(CASE WHEN institution IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_inst,
+    count(DISTINCT institution) FILTER (WHERE country = 'Switzerland')::BIGINT AS n_swiss_inst,
+    count(DISTINCT institution) FILTER (WHERE country = 'India')::BIGINT AS n_ind_inst
+  FROM rows GROUP BY pub_num
+),
+auth AS (
+  SELECT pub_num, count_if(ch)::BIGINT AS n_swiss_auth, count_if(ind)::BIGINT AS n_ind_auth,
+    count_if(ch AND ind)::BIGINT AS n_both_auth
+  FROM per_author GROUP BY pub_num
+)
+SELECT m.pub_num, coalesce(s.n_countries, 0)::BIGINT AS n_countries, coalesce(s.n_authors, 0)::BIGINT AS n_authors,
+  coalesce(s.n_inst, 0)::BIGINT AS n_inst, coalesce(s.n_swiss_inst, 0)::BIGINT AS n_swiss_inst,
+  coalesce(s.n_ind_inst, 0)::BIGINT AS n_ind_inst, coalesce(a.n_swiss_auth, 0)::BIGINT AS n_swiss_auth,
+  coalesce(a.n_ind_auth, 0)::BIGINT AS n_ind_auth, coalesce(a.n_both_auth, 0)::BIGINT AS n_both_auth
+FROM merged m LEFT JOIN stats s ON m.pub_num = s.pub_num LEFT JOIN auth a ON m.pub_num = a.pub_num
+""")
+
+INSTITUTION_WORKLIST_SQL = _with_authorships(
+    "SELECT * FROM worklist ORDER BY country, n_papers DESC, institution, datasource"
+)
+PRIMARY_INSTITUTION_ROLLUP_SQL = _with_authorships("""
+SELECT country, trim(lower(split_part(institution, ',', 1))) AS "primary", sum(n_papers)::BIGINT AS n_papers,
+  sum(n_auth)::BIGINT AS n_auth, count(*)::BIGINT AS n_rows,
+  string_agg(DISTINCT institution, '; ' ORDER BY institution) AS names
+FROM worklist GROUP BY 1, 2
+""")
+
+APPLY_STANDARD_NAMES_SQL = _with_authorships(
+    "SELECT doi, datasource, author, institution, standardized_name FROM named_rows"
+)
+INSTITUTION_GROUP_TREND_SQL = _with_authorships("""
+SELECT a.year, coalesce(g.inst_group, 'Others') AS inst_group, count(DISTINCT n.doi)::BIGINT AS n_papers
+FROM named_rows n JOIN analysed a ON n.doi = a.doi
+LEFT JOIN institution_groups g ON n.standardized_name = g.canonical_name
+GROUP BY 1, 2
+""")
+INSTITUTION_ACTIVE_YEARS_SQL = _with_authorships("""
+, years AS (
+  SELECT DISTINCT r.institution, r.country, r.datasource, a.year
+  FROM (SELECT *, 'WoS' AS datasource FROM wos_auth UNION ALL SELECT *, 'Scopus' FROM sco_auth) r
+  JOIN analysed a ON r.doi = a.doi
+  WHERE r.country IN ('Switzerland', 'India')
+),
+runs AS (
+  SELECT *, year - row_number() OVER (PARTITION BY institution, country, datasource ORDER BY year) AS grp FROM years
+)
+SELECT institution, country, datasource, min(year)::INTEGER AS lo, max(year)::INTEGER AS hi
+FROM runs GROUP BY institution, country, datasource, grp
+""")
+
+RESOLVE_COUNTRY_TOKENS_SQL = """
+WITH pieces AS (SELECT unnest(string_split(addresses, ';')) AS p FROM wos_records WHERE addresses IS NOT NULL),
+tokens AS (
+  SELECT trim(regexp_extract(p, '([^,]*)$', 1)) AS token, count(*)::BIGINT AS n_pieces
+  FROM pieces WHERE instr(p, ',') > 0 GROUP BY 1
+)
+SELECT token, r.country AS country, r.code AS code, r.match AS match, n_pieces
+FROM (SELECT token, n_pieces, """ + _country("token") + """ AS r FROM tokens)
+"""
+
+SCOPUS_AUTHOR_IDS_SQL = f"""WITH {IMPORT_CTES}
+, pairs AS (
+  SELECT doi, string_split(authors, '; ') AS a, string_split(author_full_names, '; ') AS f FROM sco_winners
+  WHERE authors IS NOT NULL
+)
+SELECT doi, i::INTEGER AS position, a[i] AS author,
+  TRY_CAST(nullif(regexp_replace(regexp_extract(f[i], '(?s)^.*\\(([^()]*)\\)', 1), '[^0-9]', '', 'g'), '') AS BIGINT)
+    AS author_id
+FROM pairs, range(1, least(len(a), coalesce(len(f), 0)) + 1) t(i)
+"""
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -640,4 +861,17 @@ REFERENCE_SQL: dict[str, str] = {
     "work_affiliations": WORK_AFFILIATIONS_SQL,
     "work_author_stats": WORK_AUTHOR_STATS_SQL,
     "works_papers": WORKS_PAPERS_SQL,
+    "wos_authorships": WOS_AUTHORSHIPS_SQL,
+    "scopus_authorships": SCOPUS_AUTHORSHIPS_SQL,
+    "author_classification": AUTHOR_CLASSIFICATION_SQL,
+    "unnest_author_details": UNNEST_AUTHOR_DETAILS_SQL,
+    "author_details_nested": AUTHOR_DETAILS_NESTED_SQL,
+    "publication_stats": PUBLICATION_STATS_SQL,
+    "institution_worklist": INSTITUTION_WORKLIST_SQL,
+    "primary_institution_rollup": PRIMARY_INSTITUTION_ROLLUP_SQL,
+    "apply_standard_names": APPLY_STANDARD_NAMES_SQL,
+    "institution_group_trend": INSTITUTION_GROUP_TREND_SQL,
+    "institution_active_years": INSTITUTION_ACTIVE_YEARS_SQL,
+    "resolve_country_tokens": RESOLVE_COUNTRY_TOKENS_SQL,
+    "scopus_author_ids": SCOPUS_AUTHOR_IDS_SQL,
 }
