@@ -78,13 +78,20 @@ BOTH = "Both"
 # ---------------------------------------------------------------- harmonize
 
 
-def column_mapping(mappings: DataFrame, source: str) -> dict[str, str]:
-    """The mapping of one source as ``{lower-case export column: harmonized name}``.
+def column_mappings(mappings: DataFrame) -> dict[str, dict[str, str]]:
+    """Every source's mapping as ``{source: {lower-case export column: harmonized name}}``, in one read.
 
     A harmonized name of ``IGNORE`` drops the column.
     """
-    rows = collect_lookup(mappings.filter(F.col("source") == source).select("source_name", "name_to"))
-    return {r["source_name"].lower(): r["name_to"] for r in rows}
+    out: dict[str, dict[str, str]] = {}
+    for r in collect_lookup(mappings.select("source", "source_name", "name_to")):
+        out.setdefault(r["source"], {})[r["source_name"].lower()] = r["name_to"]
+    return out
+
+
+def column_mapping(mappings: DataFrame, source: str) -> dict[str, str]:
+    """The mapping of one source as ``{lower-case export column: harmonized name}``."""
+    return column_mappings(mappings.filter(F.col("source") == source)).get(source, {})
 
 
 def harmonize_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -92,17 +92,19 @@ def taxonomy_summary(papers: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def multidisciplinary_journals(papers: DataFrame, category: str = "Multidisciplinary Sciences") -> DataFrame:
     """Title-cased journals of papers whose WoS category is exactly ``category``, and their share.
 
-    One aggregation groups the matching papers by journal and all other papers
-    under a null journal; the share is then a sum over that small result.
+    One aggregation counts the matching papers per journal and all other
+    papers in one more group; the share is then a sum over that small
+    result (one row per journal).
     """
-    hit = (F.col("datasource") != rec.SCOPUS) & (F.col("w.wos_categories") == category)
-    per_journal = papers.groupBy(F.when(hit, F.initcap(F.col("w.source_title"))).alias("journal")).agg(
-        F.count(F.lit(1)).alias("n_papers"), F.count_if(hit).alias("_hits")
-    )
+    hit = (F.col("datasource") != rec.SCOPUS) & F.coalesce(F.col("w.wos_categories") == category, F.lit(False))
+    per_journal = papers.groupBy(
+        hit.alias("_hit"), F.when(hit, F.initcap(F.col("w.source_title"))).alias("journal")
+    ).agg(F.count(F.lit(1)).alias("n_papers"))
     everything = Window.partitionBy()
-    pct = F.try_divide(F.sum("_hits").over(everything) * 100.0, F.sum("n_papers").over(everything)).cast("double")
-    out = per_journal.select("journal", "n_papers", "_hits", pct.alias("pct_of_all"))
-    return out.filter(F.col("_hits") > 0).select("journal", "n_papers", "pct_of_all").orderBy("journal")
+    hits = F.sum(F.when(F.col("_hit"), F.col("n_papers")).otherwise(F.lit(0))).over(everything)
+    pct = F.try_divide(hits * 100.0, F.sum("n_papers").over(everything)).cast("double")
+    out = per_journal.select("_hit", "journal", "n_papers", pct.alias("pct_of_all"))
+    return out.filter(F.col("_hit")).select("journal", "n_papers", "pct_of_all").orderBy("journal")
 
 
 # ---------------------------------------------------------------- keywords

@@ -39,12 +39,16 @@ class Corpus:
     # ------------------------------------------------------------ exports
 
     @cached_property
+    def mappings(self) -> dict[str, dict[str, str]]:
+        return rec.column_mappings(self.table("column_mappings"))
+
+    @property
     def wos_mapping(self) -> dict[str, str]:
-        return rec.column_mapping(self.table("column_mappings"), "wos")
+        return self.mappings.get("wos", {})
 
-    @cached_property
+    @property
     def scopus_mapping(self) -> dict[str, str]:
-        return rec.column_mapping(self.table("column_mappings"), "scopus")
+        return self.mappings.get("scopus", {})
 
     @cached_property
     def wos_harmonized(self) -> DataFrame:
