@@ -62,6 +62,40 @@ def publication_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("pub_num", *au.STAT_COLUMNS)
 
 
+def paper_authorships(c: Corpus) -> DataFrame:
+    """Authorship rows of each merged paper: WoS rows for papers in WoS, Scopus rows for the others."""
+    w = c.wos_authorships.withColumn("_src", F.lit(rec.WOS))
+    s = c.scopus_authorships.withColumn("_src", F.lit(rec.SCOPUS))
+    return w.unionByName(s)
+
+
+def partner_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Third countries of the joint papers: analysed papers with at least one author affiliated there.
+
+    A paper's rows come from WoS when it is in WoS and from Scopus otherwise,
+    as for the per-paper statistics. Countries of the pair and unresolved
+    countries are left out. ``share`` is the percentage of all analysed papers.
+    """
+    c = Corpus(spark, tables_dir)
+    papers = c.analysed().select(
+        "doi", F.when(F.col("datasource") == rec.SCOPUS, rec.SCOPUS).otherwise(rec.WOS).alias("_src")
+    )
+    rows = paper_authorships(c).filter(
+        F.col("country").isNotNull() & ~F.col("country").isin(c.pair.first_country, c.pair.second_country)
+    )
+    per_country = (
+        rows.select("doi", "_src", "country").distinct()
+        .join(papers, ["doi", "_src"], "inner")
+        .groupBy("country")
+        .agg(F.count(F.lit(1)).alias("n_papers"))
+    )
+    # one row, joined on a constant key
+    total = papers.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    return per_country.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
+        "country", "n_papers", F.try_divide(F.col("n_papers") * 100.0, F.col("_total")).cast("double").alias("share")
+    )
+
+
 def scopus_author_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each Scopus author paired by position with the id after their full name."""
     return au.extract_author_ids(Corpus(spark, tables_dir).scopus_winners)

@@ -223,6 +223,16 @@ def yearly_counts_with_baseline(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def yearly_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysed papers per year up to 2024 and provenance label: which index covers the joint papers each year."""
+    a = Corpus(spark, tables_dir).analysed()
+    return (
+        a.filter(F.col("year") <= config.YEAR_END)
+        .groupBy("year", "datasource")
+        .agg(F.count(F.lit(1)).alias("n_papers"))
+    )
+
+
 def growth_ratio(spark: SparkSession, tables_dir: str, y0: int = 2000, y1: int = 2020) -> DataFrame:
     """Fold change of analysed papers and of worldwide articles between ``y0`` and ``y1``."""
     c = Corpus(spark, tables_dir)

@@ -820,6 +820,29 @@ FROM pairs, range(1, least(len(a), coalesce(len(f), 0)) + 1) t(i)
 """
 
 
+YEARLY_COUNTS_BY_SOURCE_SQL = _with(
+    "SELECT year, datasource, count(*)::BIGINT AS n_papers FROM analysed WHERE year <= 2024 GROUP BY year, datasource"
+)
+
+WORKS_AUTHORS_NESTED_SQL = LATEST_WORKS_CTE + """
+SELECT CASE WHEN starts_with(id, 'https://works.example.org/') THEN substring(id, 27) ELSE id END AS work_id,
+  'OpenAlex' AS datasource, doi, authorships
+FROM latest
+"""
+
+PARTNER_COUNTRIES_SQL = _with_authorships("""
+, rows AS (
+  SELECT DISTINCT a.doi, r.country FROM analysed a JOIN wos_auth r ON a.doi = r.doi
+  WHERE a.datasource IN ('WoS', 'Both')
+  UNION
+  SELECT DISTINCT a.doi, r.country FROM analysed a JOIN sco_auth r ON a.doi = r.doi
+  WHERE a.datasource = 'Scopus'
+)
+SELECT country, count(*)::BIGINT AS n_papers, 100.0 * count(*) / (SELECT count(*) FROM analysed) AS share
+FROM rows WHERE country IS NOT NULL AND country NOT IN ('Switzerland', 'India') GROUP BY country
+""")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -874,4 +897,7 @@ REFERENCE_SQL: dict[str, str] = {
     "institution_active_years": INSTITUTION_ACTIVE_YEARS_SQL,
     "resolve_country_tokens": RESOLVE_COUNTRY_TOKENS_SQL,
     "scopus_author_ids": SCOPUS_AUTHOR_IDS_SQL,
+    "yearly_counts_by_source": YEARLY_COUNTS_BY_SOURCE_SQL,
+    "works_authors_nested": WORKS_AUTHORS_NESTED_SQL,
+    "partner_countries": PARTNER_COUNTRIES_SQL,
 }
