@@ -1,14 +1,15 @@
 """Authorship rows parsed from address text, and per-author / per-paper statistics.
 
-Both parsers turn a record's address text into rows ``(doi, name,
-institution)``, one per name a piece of the text lists and institution of
-that piece, and its author list into rows ``(doi, author)``. A left join on
-``(doi, author = name)`` pairs every author with the institutions of the
-pieces naming them; an author no piece names keeps one row with a null
-institution. The work per paper is linear in the size of its author list
-and address text (a paper with thousands of authors costs thousands of
-rows, not millions of comparisons), and the join key spreads the rows of
-even the largest papers over many tasks.
+Both parsers turn each record into a list of entries in one pass over the
+records: one per author of its author list, and one per (name, institution)
+that a piece of its address text lists. Grouping the entries by
+``(doi, name)`` pairs every author with the institutions of the pieces naming
+them; an author no piece names keeps one row with a null institution. The
+work per paper is linear in the size of its author list and address text (a
+paper with thousands of authors costs thousands of entries, not millions of
+comparisons), the groups are single authors, and the rows come out
+partitioned by ``(doi, author)``, which is what the per-author statistics
+need next.
 """
 
 from __future__ import annotations
@@ -24,22 +25,48 @@ from collabscope.operators.countries import attach_countries
 AUTHORSHIP_COLUMNS = ("doi", "author", "institution", "country")
 
 
-def pair_authors(authors: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Pair ``(doi, author)`` rows with ``(doi, name, institution)`` rows naming them.
+def _author_entries(authors: Column) -> Column:
+    return F.transform(
+        F.coalesce(authors, F.array().cast("array<string>")),
+        lambda a: F.struct(a.alias("name"), F.lit(True).alias("is_author"), F.lit(None).cast("string").alias("institution")),
+    )
+
+
+def _piece_entries(names_and_institutions: Column) -> Column:
+    """Entries from ``array<struct<names: array<string>, institution: string>>``."""
+    per_piece = F.transform(
+        F.coalesce(names_and_institutions, F.array().cast("array<struct<names:array<string>,institution:string>>")),
+        lambda p: F.transform(
+            F.coalesce(p["names"], F.array().cast("array<string>")),
+            lambda n: F.struct(n.alias("name"), F.lit(False).alias("is_author"), p["institution"].alias("institution")),
+        ),
+    )
+    return F.flatten(per_piece)
 
-    Repeated authors of one paper count once, and repeated
-    (author, institution) pairs collapse. An author named by no piece gets one
-    row with a null institution.
-    """
-    a = authors.filter(F.col("author").isNotNull()).distinct()
-    p = pieces.select(F.col("doi").alias("_pdoi"), F.col("name").alias("_name"), "institution")
-    joined = a.join(p, (a["doi"] == p["_pdoi"]) & (a["author"] == p["_name"]), "left")
-    return joined.select("doi", "author", "institution").distinct()
 
+def pair_authors(records: DataFrame, authors: Column, named: Column) -> DataFrame:
+    """``(doi, author, institution)``: each listed author with the institutions of the pieces naming them.
 
-def author_list(records: DataFrame, authors_col: str) -> DataFrame:
-    """``(doi, author)`` rows from an author list separated by ``; ``."""
-    return records.select("doi", F.explode(F.split(F.col(authors_col), "; ")).alias("author"))
+    ``authors`` is the record's author list; ``named`` lists the address
+    pieces as ``struct<names, institution>``. Repeated authors of one paper
+    count once and repeated (author, institution) pairs collapse. An author
+    named only by pieces without an institution, or by no piece, gets one
+    row with a null institution.
+    """
+    entries = records.select(
+        "doi", F.explode(F.concat(_author_entries(authors), _piece_entries(named))).alias("_e")
+    ).select("doi", "_e.*")
+    grouped = entries.groupBy("doi", F.col("name").alias("author")).agg(
+        F.bool_or("is_author").alias("_listed"),
+        F.collect_set("institution").alias("_insts"),
+        F.bool_or(~F.col("is_author") & F.col("institution").isNull()).alias("_null_piece"),
+    )
+    insts = F.when(
+        F.col("_null_piece") | (F.size("_insts") == 0), F.concat("_insts", F.array(F.lit(None).cast("string")))
+    ).otherwise(F.col("_insts"))
+    return grouped.filter(F.col("_listed") & F.col("author").isNotNull()).select(
+        "doi", "author", F.explode(insts).alias("institution")
+    )
 
 
 # ---------------------------------------------------------------- WoS, bracketed
@@ -75,11 +102,11 @@ def wos_country_token(institution: Column) -> Column:
 
 def explode_bracketed_addresses(records: DataFrame, authors_col="author_full_names", text_col="addresses_w") -> DataFrame:
     """One row per paper, author and institution from WoS bracketed address text (no country)."""
-    pieces = records.select("doi", F.explode(bracketed_pieces(F.col(text_col))).alias("_p"))
-    named = pieces.select(
-        "doi", F.explode(F.array_distinct(F.col("_p.names"))).alias("name"), F.col("_p.parts")[0].alias("institution")
+    named = F.transform(
+        bracketed_pieces(F.col(text_col)),
+        lambda p: F.struct(F.array_distinct(p["names"]).alias("names"), p["parts"][0].alias("institution")),
     )
-    return pair_authors(author_list(records, authors_col), named)
+    return pair_authors(records, F.split(F.col(authors_col), "; "), named)
 
 
 def wos_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list | None = None) -> DataFrame:
@@ -133,13 +160,11 @@ def explode_inline_addresses(
     records: DataFrame, country_names: list[str], authors_col="authors", text_col="addresses_s"
 ) -> DataFrame:
     """One row per paper, author and institution from Scopus inline address text (no country)."""
-    pieces = records.select(
-        "doi", F.explode(inline_pieces(F.col(text_col), country_cut_pattern(country_names))).alias("_p")
-    )
-    named = pieces.select(
-        "doi", F.col("_p.names")[0].alias("name"), F.explode(F.col("_p.parts")).alias("institution")
-    )
-    return pair_authors(author_list(records, authors_col), named)
+    pieces = inline_pieces(F.col(text_col), country_cut_pattern(country_names))
+    named = F.flatten(F.transform(
+        pieces, lambda p: F.transform(p["parts"], lambda part: F.struct(p["names"].alias("names"), part.alias("institution")))
+    ))
+    return pair_authors(records, F.split(F.col(authors_col), "; "), named)
 
 
 def scopus_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list) -> DataFrame:
