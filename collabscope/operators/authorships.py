@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from collabscope import config
 from collabscope.config import CountryPair
 from collabscope.functions import squish
-from collabscope.operators.countries import attach_countries
+from collabscope.operators.countries import alias_rows, attach_countries
 
 AUTHORSHIP_COLUMNS = ("doi", "author", "institution", "country")
 
@@ -167,8 +167,16 @@ def explode_inline_addresses(
     return pair_authors(records, F.split(F.col(authors_col), "; "), named)
 
 
-def scopus_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list) -> DataFrame:
-    """Scopus authorship rows ``(doi, author, institution, country)`` of the deduplicated records."""
+def scopus_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list | None = None) -> DataFrame:
+    """Scopus authorship rows ``(doi, author, institution, country)`` of the deduplicated records.
+
+    The country names that end an institution part are built into the parse
+    pattern, so the alias table must be small enough to hold in the plan.
+    """
+    if alias_list is None:
+        alias_list = alias_rows(aliases)
+    if alias_list is None:
+        raise ValueError("the country alias table is too large to build the address pattern")
     names = [r["alias"] for r in alias_list]
     rows = explode_inline_addresses(winners, names).withColumn("_token", scopus_country_token(F.col("institution")))
     return attach_countries(rows, "_token", aliases, alias_list).select(*AUTHORSHIP_COLUMNS)

@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collabscope.sources.tables import LOOKUP_ROW_LIMIT
-
 MIN_FUZZY_LETTERS = 6
+# Largest alias table held in a plan as literals; larger tables are resolved by joins.
+IN_PLAN_ALIAS_LIMIT = 5_000
 
 _RESOLVED = "struct<country:string,code:string,match:string>"
 
@@ -32,7 +32,7 @@ def letter_count(c: Column) -> Column:
     return F.length(F.regexp_replace(c, r"[^\p{L}]", ""))
 
 
-def alias_rows(aliases: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> list | None:
+def alias_rows(aliases: DataFrame, limit: int = IN_PLAN_ALIAS_LIMIT) -> list | None:
     """The alias table as driver-side rows when it is small enough, else None."""
     rows = aliases.select("alias", "country", "code").limit(limit + 1).collect()
     if len(rows) > limit:

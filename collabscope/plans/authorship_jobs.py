@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from collabscope.operators import authorships as au
 from collabscope.operators import records as rec
-from collabscope.operators.countries import resolve_country_expr
+from collabscope.operators.countries import resolve_country_expr, resolve_token_table
 from collabscope.plans.corpus import Corpus
 from collabscope.session import new_work_dir
 from collabscope.sources.sinks import export_csv, write_table
@@ -37,8 +37,11 @@ def resolve_country_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = country_tokens(c.table("wos_records").filter(F.col("addresses").isNotNull())).groupBy("token").agg(
         F.count(F.lit(1)).alias("n_pieces")
     )
-    r = resolve_country_expr(F.col("token"), c.alias_list)
-    return counts.select("token", r["country"].alias("country"), r["code"].alias("code"), r["match"].alias("match"), "n_pieces")
+    if c.alias_list is not None:
+        r = resolve_country_expr(F.col("token"), c.alias_list)
+        return counts.select("token", r["country"].alias("country"), r["code"].alias("code"), r["match"].alias("match"), "n_pieces")
+    resolved = resolve_token_table(counts.select("token"), c.aliases)
+    return counts.join(resolved, "token", "left").select("token", "country", "code", "match", "n_pieces")
 
 
 def author_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,11 +83,9 @@ class Corpus:
         return self.table("country_aliases")
 
     @cached_property
-    def alias_list(self) -> list:
-        rows = alias_rows(self.aliases)
-        if rows is None:
-            raise ValueError("country alias table too large to build the address pattern")
-        return rows
+    def alias_list(self) -> list | None:
+        """The alias table as rows when it is small enough to hold in a plan, else None."""
+        return alias_rows(self.aliases)
 
     @cached_property
     def wos_authorships(self) -> DataFrame:
