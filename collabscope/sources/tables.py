@@ -31,3 +31,26 @@ def collect_lookup(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> list:
     if len(rows) > limit:
         raise ValueError(f"lookup table has more than {limit} rows; it cannot configure a plan")
     return rows
+
+
+def scan_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a lookup kept as CSV (a mapping, taxonomy, baseline series or name list) with a fixed schema.
+
+    Leading and trailing white space is removed from every field, so a
+    category written with a trailing space matches its clean spelling, and
+    ``NA`` or empty fields read as null.
+    """
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .option("nullValue", "NA")
+        .csv(path)
+    )
+    return df.select(
+        *[F.when(F.trim(F.col(f.name)) != "", F.trim(F.col(f.name))).alias(f.name)
+          if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]
+    )

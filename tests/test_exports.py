@@ -37,3 +37,13 @@ def test_exports_are_stacked_by_name_not_position(spark, scratch):
 
 def test_no_matching_file_gives_an_empty_table(spark, scratch):
     assert scan_exports(spark, scratch, r"^nothing$").count() == 0
+
+
+def test_scan_lookup_trims_and_types(spark, scratch):
+    from collabscope.sources.tables import scan_lookup
+
+    path = os.path.join(scratch, "taxonomy.csv")
+    _write(path, "broad_category,research_area,n\nTechnology ,  Robotics,3\nPhysical Sciences,Optics,NA\n,Empty,\n")
+    got = {r["research_area"]: (r["broad_category"], r["n"]) for r in
+           scan_lookup(spark, path, "broad_category string, research_area string, n int").collect()}
+    assert got == {"Robotics": ("Technology", 3), "Optics": ("Physical Sciences", None), "Empty": (None, None)}
