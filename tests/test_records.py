@@ -132,3 +132,32 @@ def test_split_duplicates(spark):
     rep, uniq = rec.split_duplicates(df, "k")
     assert sorted(r[0] for r in rep.collect()) == ["a", "a"]
     assert sorted(r[0] is None for r in uniq.collect()) == [False, True, True]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["10.1/A", "10.1/a", "10.2/b", None]), st.sampled_from(["1", "2", "x", None]),
+                          st.sampled_from(["o1", "o2", None]), st.sampled_from(["5", None])), min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=6))
+def test_dedupe_is_idempotent_and_ignores_partitioning(spark, rows, parts):
+    data = [(d, c, o, p, None, f"t{i}") for i, (d, c, o, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, WOS_SCHEMA)
+    cols = ["doi", "times_cited", "orcids", "article_title"]
+    once = sorted(tuple(r[c] for c in cols) for r in rec.dedupe_wos_by_citations(df).collect())
+    again = sorted(tuple(r[c] for c in cols) for r in rec.dedupe_wos_by_citations(df.repartition(parts)).collect())
+    assert once == again
+    twice = rec.dedupe_wos_by_citations(rec.dedupe_wos_by_citations(df).drop("n_records").withColumn(
+        "times_cited", F.col("times_cited").cast("string")))
+    assert sorted(tuple(r[c] for c in cols) for r in twice.collect()) == once
+
+
+def test_provenance_counts_add_up_to_distinct_dois(spark, small_dir):
+    from collabscope.plans.corpus import Corpus
+
+    c = Corpus(spark, small_dir)
+    merged = c.merged_all().groupBy("datasource").count().collect()
+    counts = {r["datasource"]: r["count"] for r in merged}
+    w = c.wos_winners.select("doi")
+    s = c.scopus_winners.select("doi")
+    assert counts.get("Both", 0) + counts.get("WoS", 0) == w.count()
+    assert counts.get("Both", 0) + counts.get("Scopus", 0) == s.count()
+    assert sum(counts.values()) == w.union(s).distinct().count()

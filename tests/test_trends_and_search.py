@@ -212,3 +212,12 @@ def test_result_view_truncates_four_columns(spark):
     assert se.refine_results(rows, "2020").count() == 1
     assert se.refine_results(rows, "nothing").count() == 0
     assert se.refine_results(rows, "  ").count() == 1
+
+
+def test_single_search_agrees_with_batch_search(spark):
+    papers = _papers(spark)
+    batch = se.batch_search(papers, _criteria(spark)).collect()
+    for c in CRIT:
+        qid, title, authors, abstract, affiliations, doi, cats, y0, y1 = c
+        one = se.search(papers, title, authors, abstract, affiliations, doi, cats, y0, y1)
+        assert sorted(r["pub_num"] for r in one.collect()) == sorted(r["pub_num"] for r in batch if r["query_id"] == qid)
