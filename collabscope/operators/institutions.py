@@ -66,10 +66,6 @@ ABBREVIATIONS = {
 # Words that never decide a match on their own.
 FILLER_WORDS = {"of", "the", "and", "for", "de", "in", "at", "&"}
 
-STANDARD_SCHEMA = (
-    "institution string, country string, datasource string, n_papers bigint, n_auth bigint, "
-    "standardized_name string, status string, score double"
-)
 
 
 def words(text: str) -> list[str]:
@@ -156,7 +152,12 @@ def resolve_one(index: NameIndex | None, text: str | None, guess_threshold: floa
 def standardize_institutions(
     worklist: DataFrame, canonical: DataFrame, guess_threshold: float = config.GUESS_THRESHOLD
 ) -> DataFrame:
-    """The worklist with ``standardized_name``, ``status`` and ``score`` from the row's own country."""
+    """The worklist with ``standardized_name``, ``status`` and ``score`` from the row's own country.
+
+    Each distinct (institution, country) is resolved once, in Arrow batches on
+    the executors, and the answers are joined back to the worklist rows (a
+    name listed under both sources is matched once).
+    """
     rows = collect_lookup(canonical.select("country", "canonical_name").distinct())
     by_country: dict[str, list[str]] = {}
     for r in rows:
@@ -173,14 +174,23 @@ def standardize_institutions(
                     indexes[country] = NameIndex(lists[country])
                 idx = indexes.get(country)
                 out.append(resolve_one(idx, inst if isinstance(inst, str) else None, guess_threshold))
-            pdf = pdf.copy()
-            pdf["standardized_name"] = [o[0] for o in out]
-            pdf["status"] = [o[1] for o in out]
-            pdf["score"] = [float(o[2]) for o in out]
-            yield pdf
+            yield pd.DataFrame({
+                "_inst": pdf["institution"],
+                "_country": pdf["country"],
+                "standardized_name": [o[0] for o in out],
+                "status": [o[1] for o in out],
+                "score": [float(o[2]) for o in out],
+            })
 
+    names = worklist.select("institution", "country").distinct()
+    resolved = names.mapInPandas(
+        run, "_inst string, _country string, standardized_name string, status string, score double"
+    )
     base = worklist.select("institution", "country", "datasource", "n_papers", "n_auth")
-    return base.mapInPandas(run, STANDARD_SCHEMA)
+    cond = [F.col("institution").eqNullSafe(F.col("_inst")), F.col("country").eqNullSafe(F.col("_country"))]
+    return base.join(resolved, cond, "left").select(
+        "institution", "country", "datasource", "n_papers", "n_auth", "standardized_name", "status", "score"
+    )
 
 
 def resolve_names_with(
