@@ -198,10 +198,10 @@ SOURCE_PROFILE_SQL = f"""
 WITH w AS (SELECT DISTINCT * FROM wos_records), s AS (SELECT DISTINCT * FROM scopus_records)
 SELECT 'WoS' AS source, count(*)::BIGINT AS n_records, min({_int('publication_year')}) AS first_year,
   max({_int('publication_year')}) AS last_year, count(doi)::BIGINT AS n_with_doi,
-  round_even(100.0 * count(doi) / count(*), 1)::DOUBLE AS pct_with_doi FROM w
+  round_even(count(doi)::DOUBLE * 100.0 / count(*), 1)::DOUBLE AS pct_with_doi FROM w
 UNION ALL
 SELECT 'Scopus', count(*)::BIGINT, min({_int('year')}), max({_int('year')}), count(doi)::BIGINT,
-  round_even(100.0 * count(doi) / count(*), 1)::DOUBLE FROM s
+  round_even(count(doi)::DOUBLE * 100.0 / count(*), 1)::DOUBLE FROM s
 """
 
 
@@ -290,7 +290,7 @@ FROM merged GROUP BY document_type
 
 SOURCE_OVERLAP_SQL = _with("""
 SELECT datasource, count(*)::BIGINT AS n,
-  round_even(100.0 * count(*) / (SELECT count(*) FROM analysed), 0)::DOUBLE AS pct
+  round_even(count(*)::DOUBLE * 100.0 / (SELECT count(*) FROM analysed), 0)::DOUBLE AS pct
 FROM analysed GROUP BY datasource
 """)
 
@@ -375,7 +375,7 @@ MULTIDISCIPLINARY_JOURNALS_SQL = _with("""
   WHERE datasource IN ('WoS', 'Both') AND wos_categories = 'Multidisciplinary Sciences'
 )
 SELECT journal, count(*)::BIGINT AS n_papers,
-  100.0 * (SELECT count(*) FROM hits) / (SELECT count(*) FROM analysed) AS pct_of_all
+  (SELECT count(*) FROM hits)::DOUBLE * 100.0 / (SELECT count(*) FROM analysed) AS pct_of_all
 FROM (
   SELECT array_to_string(list_transform(string_split(t, ' '),
     lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ') AS journal
@@ -838,7 +838,7 @@ PARTNER_COUNTRIES_SQL = _with_authorships("""
   SELECT DISTINCT a.doi, r.country FROM analysed a JOIN sco_auth r ON a.doi = r.doi
   WHERE a.datasource = 'Scopus'
 )
-SELECT country, count(*)::BIGINT AS n_papers, 100.0 * count(*) / (SELECT count(*) FROM analysed) AS share
+SELECT country, count(*)::BIGINT AS n_papers, count(*)::DOUBLE * 100.0 / (SELECT count(*) FROM analysed) AS share
 FROM rows WHERE country IS NOT NULL AND country NOT IN ('Switzerland', 'India') GROUP BY country
 """)
 
