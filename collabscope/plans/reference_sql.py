@@ -843,6 +843,47 @@ FROM rows WHERE country IS NOT NULL AND country NOT IN ('Switzerland', 'India')
 """)
 
 
+STREAM_LATEST_WORKS_SQL = LATEST_WORKS_CTE + " SELECT id, updated_date, cited_by_count, publication_year, doi FROM latest"
+
+STREAM_YEARLY_WORK_COUNTS_SQL = LATEST_WORKS_CTE + """
+SELECT publication_year, count(*)::BIGINT AS n_works FROM latest GROUP BY publication_year
+"""
+
+_STRIP = "CASE WHEN starts_with({c}, 'https://works.example.org/') THEN substring({c}, 27) ELSE {c} END"
+
+WORK_TOPICS_SQL = LATEST_WORKS_CTE + f"""
+, entries AS (
+  SELECT id, unnest(topics) AS t, unnest(generate_series(1, len(topics))) AS pos
+  FROM latest WHERE len(topics) > 0
+),
+ranks AS (
+  SELECT id, t.i AS rank, max(t.score) AS score,
+    arg_min_null(t.id, pos) FILTER (WHERE t.type = 'topic') AS topic_id,
+    arg_min_null(t.display_name, pos) FILTER (WHERE t.type = 'topic') AS topic_name,
+    arg_min_null(t.id, pos) FILTER (WHERE t.type = 'subfield') AS subfield_id,
+    arg_min_null(t.display_name, pos) FILTER (WHERE t.type = 'subfield') AS subfield_name,
+    arg_min_null(t.id, pos) FILTER (WHERE t.type = 'field') AS field_id,
+    arg_min_null(t.display_name, pos) FILTER (WHERE t.type = 'field') AS field_name,
+    arg_min_null(t.id, pos) FILTER (WHERE t.type = 'domain') AS domain_id,
+    arg_min_null(t.display_name, pos) FILTER (WHERE t.type = 'domain') AS domain_name
+  FROM entries GROUP BY id, t.i
+)
+SELECT {_STRIP.format(c='id')} AS work_id, rank::INTEGER AS rank, score,
+  {_STRIP.format(c='topic_id')} AS topic_id, topic_name, {_STRIP.format(c='subfield_id')} AS subfield_id, subfield_name,
+  {_STRIP.format(c='field_id')} AS field_id, field_name, {_STRIP.format(c='domain_id')} AS domain_id, domain_name
+FROM ranks
+UNION ALL
+SELECT {_STRIP.format(c='id')}, NULL::INTEGER, NULL::DOUBLE, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM latest WHERE coalesce(len(topics), 0) = 0
+"""
+
+EXPORT_PAPERS_CSV_SQL = _with("SELECT count(*)::BIGINT AS n_rows, 11 AS n_columns FROM analysed")
+
+EXPORT_SEARCH_CSV_SQL = _with(_HITS_CTE + " SELECT query_id, count(*)::BIGINT AS n_rows FROM hits GROUP BY query_id")
+
+SCAN_PAPERS_FEATHER_SQL = _with("SELECT pub_num, doi, datasource, year FROM merged")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -900,4 +941,10 @@ REFERENCE_SQL: dict[str, str] = {
     "yearly_counts_by_source": YEARLY_COUNTS_BY_SOURCE_SQL,
     "works_authors_nested": WORKS_AUTHORS_NESTED_SQL,
     "partner_countries": PARTNER_COUNTRIES_SQL,
+    "stream_latest_works": STREAM_LATEST_WORKS_SQL,
+    "stream_yearly_work_counts": STREAM_YEARLY_WORK_COUNTS_SQL,
+    "work_topics": WORK_TOPICS_SQL,
+    "export_papers_csv": EXPORT_PAPERS_CSV_SQL,
+    "export_search_csv": EXPORT_SEARCH_CSV_SQL,
+    "scan_papers_feather": SCAN_PAPERS_FEATHER_SQL,
 }
