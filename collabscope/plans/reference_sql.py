@@ -884,6 +884,100 @@ EXPORT_SEARCH_CSV_SQL = _with(_HITS_CTE + " SELECT query_id, count(*)::BIGINT AS
 SCAN_PAPERS_FEATHER_SQL = _with("SELECT pub_num, doi, datasource, year FROM merged")
 
 
+
+PARSED_FREE_TEXT_CTE = """
+, yr AS (
+  SELECT query_id, text IS NULL OR trim(text) = '' AS blank,
+    TRY_CAST(nullif(regexp_extract(text, '\\b((?:19|20)[0-9]{2})\\b', 1), '') AS INTEGER) AS year,
+    regexp_replace(text, '\\b(?:19|20)[0-9]{2}\\b', ' ', 'g') AS rest
+  FROM search_requests
+),
+ops AS (
+  SELECT query_id, blank, year,
+    CASE WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN '>='
+         WHEN regexp_matches(rest, '(?i)\\bbefore\\b') THEN '<='
+         WHEN year IS NOT NULL THEN '=' END AS year_op,
+    CASE WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN regexp_replace(rest, '(?i)\\bafter\\b', ' ', 'g')
+         WHEN regexp_matches(rest, '(?i)\\bbefore\\b') THEN regexp_replace(rest, '(?i)\\bbefore\\b', ' ', 'g')
+         ELSE rest END AS rest,
+    []::VARCHAR[] AS phrases, NULL::VARCHAR AS topic
+  FROM yr
+),
+inst1 AS (
+  SELECT query_id, blank, year, year_op, topic,
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\buniversity of \\w+)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\buniversity of \\w+', ' ', 'g') AS rest
+  FROM ops
+),
+inst2 AS (
+  SELECT query_id, blank, year, year_op, topic,
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\binstitute of \\w+)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\binstitute of \\w+', ' ', 'g') AS rest
+  FROM inst1
+),
+inst3 AS (
+  SELECT query_id, blank, year, year_op, topic,
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\b\\w+ university\\b)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\b\\w+ university\\b', ' ', 'g') AS rest
+  FROM inst2
+),
+inst4 AS (
+  SELECT query_id, blank, year, year_op, topic,
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\b\\w+ institute\\b)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\b\\w+ institute\\b', ' ', 'g') AS rest
+  FROM inst3
+),
+c0 AS (
+  SELECT query_id, blank, year, year_op, phrases,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 2) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 1) ELSE rest END AS rest
+  FROM inst4
+),
+c1 AS (
+  SELECT query_id, blank, year, year_op, phrases,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 2) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 1) ELSE rest END AS rest
+  FROM c0
+),
+c2 AS (
+  SELECT query_id, blank, year, year_op, phrases,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 2) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 1) ELSE rest END AS rest
+  FROM c1
+),
+c3 AS (
+  SELECT query_id, blank, year, year_op, phrases,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 2) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 1) ELSE rest END AS rest
+  FROM c2
+),
+parsed AS (
+  SELECT query_id,
+    CASE WHEN NOT blank THEN year END AS year,
+    CASE WHEN NOT blank THEN year_op END AS year_op,
+    CASE WHEN NOT blank AND len(phrases) > 0 THEN list_transform(phrases, lambda p: trim(regexp_replace(p, '\\s+', ' ', 'g'))) END
+      AS affiliations,
+    CASE WHEN NOT blank THEN nullif(trim(regexp_replace(topic, '\\s+', ' ', 'g')), '') END AS topic,
+    CASE WHEN NOT blank THEN nullif(trim(regexp_replace(rest, '\\s+', ' ', 'g')), '') END AS author
+  FROM c3
+)
+"""
+
+PARSE_FREE_TEXT_SQL = "WITH " + PARSED_FREE_TEXT_CTE.strip().removeprefix(",") + " SELECT * FROM parsed"
+
+FREE_TEXT_SEARCH_SQL = _with(_SEARCH_PAPERS_CTE + PARSED_FREE_TEXT_CTE + """
+, crit AS (
+  SELECT query_id, NULL::VARCHAR AS q_title, lower(trim(author)) AS q_authors, lower(trim(topic)) AS q_abstract,
+    list_filter(list_transform(coalesce(affiliations, []), lambda p: lower(trim(p))), lambda p: p <> '') AS q_aff,
+    NULL::VARCHAR AS q_doi, NULL::VARCHAR AS q_cat,
+    CASE WHEN year_op IN ('>=', '=') THEN year END AS year_from,
+    CASE WHEN year_op IN ('<=', '=') THEN year END AS year_to
+  FROM parsed
+)
+SELECT c.query_id, p.pub_num FROM crit c JOIN papers p ON """ + _MATCH + """
+""")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -947,4 +1041,6 @@ REFERENCE_SQL: dict[str, str] = {
     "export_papers_csv": EXPORT_PAPERS_CSV_SQL,
     "export_search_csv": EXPORT_SEARCH_CSV_SQL,
     "scan_papers_feather": SCAN_PAPERS_FEATHER_SQL,
+    "parse_free_text": PARSE_FREE_TEXT_SQL,
+    "free_text_search": FREE_TEXT_SEARCH_SQL,
 }
