@@ -978,6 +978,21 @@ SELECT c.query_id, p.pub_num FROM crit c JOIN papers p ON """ + _MATCH + """
 """)
 
 
+RESOLVE_NAMES_WITH_RESOLVER_SQL = _with_authorships("""
+, hits AS (
+  SELECT w.institution, w.country, c.canonical_name,
+    row_number() OVER (PARTITION BY w.institution, w.country ORDER BY length(c.canonical_name) DESC, c.canonical_name)
+      AS rn
+  FROM (SELECT DISTINCT institution, country FROM worklist) w
+  JOIN (SELECT DISTINCT country, canonical_name FROM canonical_institutions) c
+    ON w.country = c.country AND contains(lower(w.institution), lower(c.canonical_name))
+)
+SELECT w.*, CASE WHEN w.institution IS NULL THEN NULL ELSE coalesce(h.canonical_name, '---') END AS standardized_name
+FROM worklist w LEFT JOIN (SELECT * FROM hits WHERE rn = 1) h
+  ON w.institution = h.institution AND w.country = h.country
+""")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -1043,4 +1058,6 @@ REFERENCE_SQL: dict[str, str] = {
     "scan_papers_feather": SCAN_PAPERS_FEATHER_SQL,
     "parse_free_text": PARSE_FREE_TEXT_SQL,
     "free_text_search": FREE_TEXT_SEARCH_SQL,
+    "import_institution_worklist": INSTITUTION_WORKLIST_SQL,
+    "resolve_names_with_resolver": RESOLVE_NAMES_WITH_RESOLVER_SQL,
 }
