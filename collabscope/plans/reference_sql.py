@@ -993,6 +993,11 @@ FROM worklist w LEFT JOIN (SELECT * FROM hits WHERE rn = 1) h
 """)
 
 
+SAMPLE_WORKS_SQL = LATEST_WORKS_CTE + """
+SELECT id, publication_year FROM latest ORDER BY md5('42' || id), id LIMIT 100
+"""
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -1060,4 +1065,5 @@ REFERENCE_SQL: dict[str, str] = {
     "free_text_search": FREE_TEXT_SEARCH_SQL,
     "import_institution_worklist": INSTITUTION_WORKLIST_SQL,
     "resolve_names_with_resolver": RESOLVE_NAMES_WITH_RESOLVER_SQL,
+    "sample_works": SAMPLE_WORKS_SQL,
 }
