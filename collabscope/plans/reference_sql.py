@@ -998,6 +998,30 @@ SELECT id, publication_year FROM latest ORDER BY md5('42' || id), id LIMIT 100
 """
 
 
+QUALITY_REPORT_SQL = _with_authorships(f"""
+, per_paper AS (
+  SELECT m.doi, count(r.doi) AS n_rows, count(r.country) AS n_country
+  FROM merged m LEFT JOIN (
+    SELECT doi, country, 'WoS' AS src FROM wos_auth UNION ALL SELECT doi, country, 'Scopus' FROM sco_auth
+  ) r ON m.doi = r.doi AND r.src = CASE WHEN m.datasource = 'Scopus' THEN 'Scopus' ELSE 'WoS' END
+  GROUP BY m.doi
+)
+SELECT 'wos_records_not_both' AS "check",
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM wos_records) WHERE NOT coalesce({_both('addresses')}, false))::BIGINT
+    AS violations
+UNION ALL SELECT 'scopus_records_not_both',
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM scopus_records) WHERE NOT coalesce({_both('affiliations')}, false))::BIGINT
+UNION ALL SELECT 'repeated_author_names_wos', (SELECT count(*) FROM (
+  SELECT doi, a FROM (SELECT doi, unnest(string_split(author_full_names, '; ')) AS a FROM wos_winners)
+  GROUP BY doi, a HAVING count(*) > 1))::BIGINT
+UNION ALL SELECT 'repeated_author_names_scopus', (SELECT count(*) FROM (
+  SELECT doi, a FROM (SELECT doi, unnest(string_split(authors, '; ')) AS a FROM sco_winners)
+  GROUP BY doi, a HAVING count(*) > 1))::BIGINT
+UNION ALL SELECT 'papers_without_author_details', (SELECT count(*) FROM per_paper WHERE n_rows = 0)::BIGINT
+UNION ALL SELECT 'papers_without_country', (SELECT count(*) FROM per_paper WHERE n_country = 0)::BIGINT
+""")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "harmonize_wos": HARMONIZE_WOS_SQL,
@@ -1066,4 +1090,5 @@ REFERENCE_SQL: dict[str, str] = {
     "import_institution_worklist": INSTITUTION_WORKLIST_SQL,
     "resolve_names_with_resolver": RESOLVE_NAMES_WITH_RESOLVER_SQL,
     "sample_works": SAMPLE_WORKS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
 }
