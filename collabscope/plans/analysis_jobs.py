@@ -41,12 +41,12 @@ def multi_category_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxonomy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysed papers in WoS and the size of the area taxonomy."""
     c = Corpus(spark, tables_dir)
-    return tr.taxonomy_summary(c.analysed(), c.table("research_areas"))
+    return tr.taxonomy_summary(c.analysed(with_ids=False), c.table("research_areas"))
 
 
 def multidisciplinary_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journals of Multidisciplinary Sciences papers and those papers' share of all analysed papers."""
-    return tr.multidisciplinary_journals(Corpus(spark, tables_dir).analysed())
+    return tr.multidisciplinary_journals(Corpus(spark, tables_dir).analysed(with_ids=False))
 
 
 def keyword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,21 +105,16 @@ class Corpus:
 
     # ------------------------------------------------------------ merge
 
-    def merged_all(self, with_stats: bool = False) -> DataFrame:
-        """Merged winners with ids, before the year cut; optionally with per-paper statistics.
+    def unnumbered(self, with_stats: bool = False) -> DataFrame:
+        """Merged winners before ids and before the year cut; optionally with per-paper statistics.
 
         Statistics are attached to each side's winners before the merge, where
         both tables are partitioned by DOI, and then taken from WoS for papers
-        in WoS and from Scopus for the others.
+        in WoS and from Scopus for the others. The plan stays lazy: jobs that
+        never read ``pub_num`` use it directly and skip the numbering pass.
         """
-        key = "merged_stats" if with_stats else "merged_plain"
-        cached = self.__dict__.get(key)
-        if cached is not None:
-            return cached
-        ensure_checkpoint_dir(self.spark)
         w, s = self.wos_winners, self.scopus_winners
         if with_stats:
-            stats_cols = list(au.STAT_COLUMNS)
             ws = au.publication_stats(self.wos_authorships, self.pair)
             ss = au.publication_stats(self.scopus_authorships, self.pair)
             w = au.zero_stats(w.join(ws, "doi", "left"))
@@ -130,17 +125,27 @@ class Corpus:
                 *merged.columns,
                 *[
                     F.when(F.col("datasource") == rec.SCOPUS, F.col(f"s.{c}")).otherwise(F.col(f"w.{c}")).alias(c)
-                    for c in stats_cols
+                    for c in au.STAT_COLUMNS
                 ],
             )
-        out = rec.assign_ids(merged, "doi", "pub_num")
+        return merged
+
+    def merged_all(self, with_stats: bool = False) -> DataFrame:
+        """Merged winners numbered 1, 2, ... in DOI order, before the year cut."""
+        key = "merged_stats" if with_stats else "merged_plain"
+        cached = self.__dict__.get(key)
+        if cached is not None:
+            return cached
+        ensure_checkpoint_dir(self.spark)
+        out = rec.assign_ids(self.unnumbered(with_stats), "doi", "pub_num")
         self.__dict__[key] = out
         return out
 
-    def merged(self, with_stats: bool = False) -> DataFrame:
-        """Merged papers with ids, cut to the configured year window."""
-        return rec.filter_years(self.merged_all(with_stats), config.YEAR_START, config.YEAR_END)
+    def merged(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
+        """Merged papers cut to the configured year window, with ids unless ``with_ids`` is false."""
+        base = self.merged_all(with_stats) if with_ids else self.unnumbered(with_stats)
+        return rec.filter_years(base, config.YEAR_START, config.YEAR_END)
 
-    def analysed(self, with_stats: bool = False) -> DataFrame:
+    def analysed(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
         """Merged papers whose document type the analysis keeps."""
-        return rec.filter_document_types(self.merged(with_stats))
+        return rec.filter_document_types(self.merged(with_stats, with_ids))

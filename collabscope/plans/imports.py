@@ -175,7 +175,7 @@ def year_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_type_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged document types, whether the analysis keeps each, and paper counts."""
-    m = Corpus(spark, tables_dir).merged()
+    m = Corpus(spark, tables_dir).merged(with_ids=False)
     return m.groupBy("document_type").agg(F.count(F.lit(1)).alias("n_papers")).select(
         "document_type", rec.document_type_kept("document_type").alias("kept"), "n_papers"
     )
@@ -183,7 +183,7 @@ def document_type_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysed papers and their rounded share per provenance label."""
-    return rec.source_overlap(Corpus(spark, tables_dir).analysed())
+    return rec.source_overlap(Corpus(spark, tables_dir).analysed(with_ids=False))
 
 
 def first_title_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,14 +218,14 @@ def join_baseline(yearly: DataFrame, baseline: DataFrame) -> DataFrame:
 def yearly_counts_with_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysed papers per year up to 2024 beside worldwide article counts."""
     c = Corpus(spark, tables_dir)
-    return join_baseline(yearly_counts(c.analysed()), c.table("global_output")).select(
+    return join_baseline(yearly_counts(c.analysed(with_ids=False)), c.table("global_output")).select(
         "year", "field", "n_papers", "num_global_articles"
     )
 
 
 def yearly_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysed papers per year up to 2024 and provenance label: which index covers the joint papers each year."""
-    a = Corpus(spark, tables_dir).analysed()
+    a = Corpus(spark, tables_dir).analysed(with_ids=False)
     return (
         a.filter(F.col("year") <= config.YEAR_END)
         .groupBy("year", "datasource")
@@ -236,7 +236,7 @@ def yearly_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def growth_ratio(spark: SparkSession, tables_dir: str, y0: int = 2000, y1: int = 2020) -> DataFrame:
     """Fold change of analysed papers and of worldwide articles between ``y0`` and ``y1``."""
     c = Corpus(spark, tables_dir)
-    corpus = yearly_counts(c.analysed()).select(F.lit("c").alias("k"), "year", F.col("n_papers").alias("v"))
+    corpus = yearly_counts(c.analysed(with_ids=False)).select(F.lit("c").alias("k"), "year", F.col("n_papers").alias("v"))
     world = c.table("global_output").select(F.lit("g").alias("k"), "year", F.col("num_global_articles").alias("v"))
     both = corpus.unionByName(world).filter(F.col("year").isin(y0, y1))
 
