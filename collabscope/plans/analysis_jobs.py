@@ -89,7 +89,7 @@ def institution_group_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     named = inst.apply_standard_names(swiss_authorships(c), c.table("prior_resolutions"))
     grouped = inst.group_institutions(named, c.table("institution_groups"))
-    papers = c.analysed().select("doi", "year")
+    papers = c.analysed(with_ids=False).select("doi", "year")
     return grouped.join(papers, "doi", "inner").groupBy("year", "inst_group").agg(
         F.count_distinct("doi").alias("n_papers")
     )

@@ -80,7 +80,7 @@ def partner_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     countries are left out. ``share`` is the percentage of all analysed papers.
     """
     c = Corpus(spark, tables_dir)
-    papers = c.analysed().select(
+    papers = c.analysed(with_ids=False).select(
         "doi", F.when(F.col("datasource") == rec.SCOPUS, rec.SCOPUS).otherwise(rec.WOS).alias("_src")
     )
     rows = paper_authorships(c).filter(

@@ -91,5 +91,5 @@ def institution_active_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = c.wos_authorships.select(*AUTHORSHIP_COLUMNS, F.lit(rec.WOS).alias("datasource")).unionByName(
         c.scopus_authorships.select(*AUTHORSHIP_COLUMNS, F.lit(rec.SCOPUS).alias("datasource"))
     ).filter(F.col("country").isin(*pair))
-    years = rows.join(c.analysed().select("doi", "year"), "doi", "inner").select(*KEYS, "year").distinct()
+    years = rows.join(c.analysed(with_ids=False).select("doi", "year"), "doi", "inner").select(*KEYS, "year").distinct()
     return inst.consecutive_ranges(years, KEYS, "year").select(*KEYS, "lo", "hi")
