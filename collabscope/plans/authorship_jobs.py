@@ -226,7 +226,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         c.scopus_authorships.select("doi", "country", F.lit(rec.SCOPUS).alias("_src"))
     )
     per_paper = rows.groupBy("doi", "_src").agg(F.count_if(F.col("country").isNotNull()).alias("_nc"))
-    m = c.merged().select(
+    m = c.merged(with_ids=False).select(
         "doi", F.when(F.col("datasource") == rec.SCOPUS, rec.SCOPUS).otherwise(rec.WOS).alias("_src")
     )
     j = m.join(per_paper, ["doi", "_src"], "left")
