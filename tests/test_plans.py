@@ -43,3 +43,10 @@ def test_work_scans_read_only_needed_columns(spark, small_dir):
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "authorships" in schema and "topics" in schema
     assert "title" not in schema and "fwci" not in schema
+
+
+def test_jobs_without_ids_skip_the_numbering_pass(spark, small_dir):
+    with_ids = _plan(imports.papers_in_year_range(spark, small_dir))
+    without = _plan(imports.yearly_counts_with_baseline(spark, small_dir))
+    assert "ExistingRDD" in with_ids
+    assert "ExistingRDD" not in without and "RangePartitioning" not in without
