@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collabscope.llm import quality_classifier, quality_rules, toxicity
+from collabscope.llm import quality_classifier, quality_rules, simhash, toxicity
 from collabscope.llm.texts import id_bucket
 from collabscope.sources.tables import read_table
 
@@ -33,3 +33,8 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return quality_rules.judge(documents, quality_rules.train_rules(documents, labels))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, bits=4)
