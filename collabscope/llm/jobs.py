@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collabscope.llm import quality_classifier, quality_rules, simhash, toxicity
+from collabscope.llm import quality_classifier, quality_rules, repeats, simhash, toxicity
 from collabscope.llm.texts import id_bucket
 from collabscope.sources.tables import read_table
 
@@ -38,3 +38,9 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, bits=4)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that also occur elsewhere."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, length=400).select("doc_id", "repeats.*")
