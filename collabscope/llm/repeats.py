@@ -14,7 +14,8 @@ that follows them, so the work is done a phrase at a time:
 3. The strings of those few phrases are ordered one by one in the same way.
 
 A task reads its part of the order as a stream and compares neighbours, so it
-needs no memory for groups of copies, however large.
+needs no memory for groups of copies, however large. Copies within one batch of
+texts are settled before anything is dealt out.
 """
 
 from __future__ import annotations
@@ -125,19 +126,42 @@ def _batch(*columns: np.ndarray, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
 
+def _spread(keys: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which keys a batch has more than once, and which of those rows need no comparison, with new keys for these.
+
+    One row of each key stays for the comparison with other batches. The others
+    are settled and get a key of their own, so that a text with very many copies
+    is spread over all tasks.
+    """
+    _, first, number, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    again = times[number] > 1
+    settled = again.copy()
+    settled[first] = False
+    own = (rows[settled].view(np.uint64) ^ starts[settled].astype(np.uint64) * _MIX[2]) * _MIX[0]
+    return again, settled, own
+
+
 def _corpus_phrases(texts: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["__row"].to_numpy()
             pieces = list(_pieces(text_bytes(batch["text"]), length))
+            parts = []
             for at, group in text_groups([p[2] for p in pieces], PIECE):
                 common, whole, number, start, count = phrases(group, length)
                 owner = np.array([p[0] for p in pieces[at : at + len(group)]])[number]
                 offset = np.array([p[1] for p in pieces[at : at + len(group)]])[number]
-                yield _batch(
-                    common.view(np.int64), whole.view(np.int64), rows[owner], (start + offset).astype(np.int32),
-                    count.astype(np.int32), names=["common", "whole", "__row", "start", "count"],
-                )
+                parts.append((common, whole, rows[owner], start + offset, count))
+            if not parts:
+                continue
+            common, whole, row, start, count = map(np.concatenate, zip(*parts))
+            again, settled, own = _spread(whole, row, start)
+            common[settled] = whole[settled] = own
+            # A count below zero says that the phrase is known to repeat.
+            yield _batch(
+                common.view(np.int64), whole.view(np.int64), row, start.astype(np.int32),
+                np.where(again, -count, count).astype(np.int32), names=["common", "whole", "__row", "start", "count"],
+            )
 
     return texts.select("__row", "text").mapInArrow(found, f"common long, whole long, {_ROW}")
 
@@ -185,13 +209,14 @@ def _compared_phrases(found: DataFrame) -> DataFrame:
     """
 
     def compare(rows: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
-        repeated = before[1] | after[1]
+        count = rows["count"].to_numpy()
+        repeated = before[1] | after[1] | (count < 0)
         look = (before[0] & ~before[1]) | (after[0] & ~after[1])
         which = np.concatenate([np.flatnonzero(repeated), np.flatnonzero(look)])
         looked = np.arange(len(which)) >= repeated.sum()
         kept = rows.take(pa.array(which))
         return pa.RecordBatch.from_arrays(
-            [kept["__row"], kept["start"], kept["count"], pa.array(looked)], names=["__row", "start", "count", "look"]
+            [kept["__row"], kept["start"], pa.array(np.abs(count[which])), pa.array(looked)], names=["__row", "start", "count", "look"]
         )
 
     ordered = found.repartition("common").sortWithinPartitions("common", "whole")
@@ -211,9 +236,19 @@ def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _repeated_strings(texts: DataFrame, look: DataFrame, length: int) -> DataFrame:
     """Single strings of the phrases in ``look`` that occur at least twice among them."""
 
+    def settled_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        whole, row, start = map(np.concatenate, zip(*parts))
+        again, settled, own = _spread(whole, row, start)
+        whole[settled] = own
+        # A start below zero says that the string is known to repeat.
+        return _batch(
+            whole.view(np.int64), row, np.where(again, -start - 1, start).astype(np.int32), names=["whole", "__row", "start"]
+        )
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places = batch["__row"].to_numpy(), batch["__places"]
+            parts = []
             for i, text in enumerate(text_bytes(batch["text"])):
                 start, count = _unpacked(places[i].values.to_numpy())
                 for piece in np.unique(start // PIECE):
@@ -223,16 +258,18 @@ def _repeated_strings(texts: DataFrame, look: DataFrame, length: int) -> DataFra
                     n = count[mine]
                     at = np.repeat(start[mine] - offset - np.cumsum(n) + n, n) + np.arange(n.sum())
                     keys = _Strings(_gram_hashes(part))(at, length)
-                    yield _batch(
-                        keys.view(np.int64), np.full(len(at), rows[i]), (at + offset).astype(np.int32),
-                        names=["whole", "__row", "start"],
-                    )
+                    parts.append((keys, np.full(len(at), rows[i]), at + offset))
+                    if sum(len(p[0]) for p in parts) > PIECE:
+                        yield settled_batch(parts)
+                        parts = []
+            if parts:
+                yield settled_batch(parts)
 
     def compare(rows: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
-        kept = rows.filter(pa.array(before[0] | after[0]))
-        return pa.RecordBatch.from_arrays(
-            [kept["__row"], kept["start"], pa.array(np.ones(kept.num_rows, np.int32))], names=["__row", "start", "count"]
-        )
+        start = rows["start"].to_numpy()
+        kept = before[0] | after[0] | (start < 0)
+        start = np.where(start < 0, -start - 1, start)[kept]
+        return _batch(rows["__row"].to_numpy()[kept], start, np.ones(len(start), np.int32), names=["__row", "start", "count"])
 
     single = texts.join(_packed(look), "__row").mapInArrow(strings, "whole long, __row long, start int")
     ordered = single.repartition("whole").sortWithinPartitions("whole")
