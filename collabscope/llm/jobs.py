@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collabscope.llm import quality_classifier, quality_rules, repeats, simhash, toxicity
+from collabscope.llm import (
+    nearest,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
 from collabscope.llm.texts import id_bucket
 from collabscope.sources.tables import read_table
 
@@ -44,3 +53,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that also occur elsewhere."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents, length=400).select("doc_id", "repeats.*")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), size=2048)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, among all others, to every fiftieth vector id."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard of at most 64 MiB of text for every document."""
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents"), limit=64 << 20)
