@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from collabscope.llm import (
     nearest,
     packing,
+    pieces,
     quality_classifier,
     quality_rules,
     repeats,
@@ -69,3 +70,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard of at most 64 MiB of text for every document."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"), limit=64 << 20)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they give its text again."""
+    return pieces.encode_documents(read_table(spark, tables_dir, "documents"))
