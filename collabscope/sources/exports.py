@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,13 @@ def header_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
         "value",
     )
     first = lines.filter(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "pos").alias("header"))
-    return {r["path"]: r["header"] for r in first.collect()}
+    # The metadata column writes a space in a name as %20, the file listing does not.
+    return {unquote(r["path"]): r["header"] for r in first.collect()}
 
 
 def parse_header(line: str, sep: str) -> list[str]:
     """Column names of a header line, lower-cased, without a byte-order mark or padding."""
-    names = next(csv.reader(io.StringIO(line.lstrip("﻿")), delimiter=sep, quotechar='"'))
+    names = next(csv.reader(io.StringIO(line.lstrip("﻿")), delimiter=sep, quotechar='"'), [])
     return [n.strip().lower() for n in names]
 
 
@@ -67,7 +69,7 @@ def scan_exports(spark: SparkSession, folder: str, name_pattern: str, sep: str =
     headers = header_lines(spark, paths)
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        groups.setdefault(tuple(parse_header(headers.get(path, ""), sep)), []).append(path)
+        groups.setdefault(tuple(parse_header(headers.get(unquote(path), ""), sep)), []).append(path)
     out = None
     for names, files in groups.items():
         schema = StructType([StructField(n, StringType()) for n in names])

@@ -53,6 +53,8 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None, sing
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -47,3 +47,11 @@ def test_scan_lookup_trims_and_types(spark, scratch):
     got = {r["research_area"]: (r["broad_category"], r["n"]) for r in
            scan_lookup(spark, path, "broad_category string, research_area string, n int").collect()}
     assert got == {"Robotics": ("Technology", 3), "Optics": ("Physical Sciences", None), "Empty": (None, None)}
+
+
+def test_a_second_download_with_a_space_in_its_name(spark, scratch):
+    folder = os.path.join(scratch, "downloads")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "savedrecs (1).csv"), "DOI,Title\n10.1/a,One\n")
+    rows = scan_exports(spark, folder, r"^savedrecs.*\.csv$").collect()
+    assert [r.asDict() for r in rows] == [{"doi": "10.1/a", "title": "One"}]

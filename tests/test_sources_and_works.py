@@ -140,3 +140,30 @@ def test_sample_is_seeded_and_exact(spark):
     c = sorted(r["id"] for r in wk.sample_rows(df, 100, 8, "id").collect())
     assert a == b and len(set(a)) == 100 and a != c
     assert wk.sample_rows(df.limit(10), 100, 7, "id").count() == 10
+
+
+def test_csv_export_keeps_padding(spark, scratch):
+    rows = [(1, "  padded "), (2, "\ttab")]
+    path = sinks.export_csv(spark.createDataFrame(rows, "id long, text string"), f"{scratch}/padded")
+    assert sorted(map(tuple, sinks.read_csv_export(spark, path, "id long, text string").collect())) == rows
+
+
+def test_new_checkpoint_on_an_existing_store_keeps_new_snapshots(spark, scratch):
+    import datetime as dt
+
+    from collabscope.operators.works import WORKS_SCHEMA
+    from collabscope.streaming.works_stream import stream_latest_works
+
+    def works(name, ids):
+        rows = [{"id": i, "publication_year": 2020, "updated_date": dt.datetime(2024, 1, 1)} for i in ids]
+        spark.createDataFrame([tuple(r.get(f.name) for f in WORKS_SCHEMA.fields) for r in rows], WORKS_SCHEMA).write.parquet(
+            f"{scratch}/{name}"
+        )
+
+    works("first", ["w1"])
+    works("second", ["w2"])
+    works("third", ["w3"])
+    for n, name in enumerate(("first", "second")):
+        stream_latest_works(spark, f"{scratch}/{name}", f"{scratch}/store", f"{scratch}/checkpoint-{n}")
+    current = stream_latest_works(spark, f"{scratch}/third", f"{scratch}/store", f"{scratch}/checkpoint-3")
+    assert sorted(r["id"] for r in current.collect()) == ["w1", "w2", "w3"]
