@@ -168,6 +168,8 @@ merged_all AS (
     s.times_cited AS times_cited_s,
     s.abstract AS abstract_s,
     w.abstract AS w_abstract,
+    w.affiliations AS w_affiliations,
+    s.affiliations AS s_affiliations,
     w.authors AS w_authors,
     w.author_full_names AS w_author_full_names,
     s.authors AS s_authors,
@@ -446,7 +448,7 @@ FROM k GROUP BY n, country
 _SEARCH_PAPERS_CTE = """
 , papers AS (
   SELECT pub_num, year, doi, article_title, affiliations, author_full_names, abstract_s, wos_categories,
-    lower(article_title) AS lc_title, lower(affiliations) AS lc_aff, lower(doi) AS lc_doi,
+    lower(article_title) AS lc_title, [lower(w_affiliations), lower(s_affiliations)] AS lc_aff, lower(doi) AS lc_doi,
     lower(wos_categories) AS lc_cat,
     [lower(w_author_full_names), lower(w_authors), lower(s_author_full_names), lower(s_authors)] AS lc_authors,
     [lower(w_abstract), lower(abstract_s), lower(article_title)] AS lc_abstract
@@ -479,7 +481,7 @@ _MATCH = """
   AND (c.q_abstract IS NULL OR coalesce(list_bool_or(list_transform(p.lc_abstract,
         lambda v: coalesce(contains(v, c.q_abstract), false))), false))
   AND (len(c.q_aff) = 0 OR list_bool_and(list_transform(c.q_aff,
-        lambda q: coalesce(contains(p.lc_aff, q), false))))
+        lambda q: coalesce(contains(p.lc_aff[1], q), false) OR coalesce(contains(p.lc_aff[2], q), false))))
 """
 
 _HITS_CTE = (
@@ -905,26 +907,26 @@ ops AS (
 ),
 inst1 AS (
   SELECT query_id, blank, year, year_op, topic,
-    list_concat(phrases, regexp_extract_all(rest, '((?i)\\buniversity of \\w+)', 1)) AS phrases,
-    regexp_replace(rest, '(?i)\\buniversity of \\w+', ' ', 'g') AS rest
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\buniversity of [\\p{L}\\p{M}\\p{N}_]+)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\buniversity of [\\p{L}\\p{M}\\p{N}_]+', ' ', 'g') AS rest
   FROM ops
 ),
 inst2 AS (
   SELECT query_id, blank, year, year_op, topic,
-    list_concat(phrases, regexp_extract_all(rest, '((?i)\\binstitute of \\w+)', 1)) AS phrases,
-    regexp_replace(rest, '(?i)\\binstitute of \\w+', ' ', 'g') AS rest
+    list_concat(phrases, regexp_extract_all(rest, '((?i)\\binstitute of [\\p{L}\\p{M}\\p{N}_]+)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)\\binstitute of [\\p{L}\\p{M}\\p{N}_]+', ' ', 'g') AS rest
   FROM inst1
 ),
 inst3 AS (
   SELECT query_id, blank, year, year_op, topic,
-    list_concat(phrases, regexp_extract_all(rest, '((?i)\\b\\w+ university\\b)', 1)) AS phrases,
-    regexp_replace(rest, '(?i)\\b\\w+ university\\b', ' ', 'g') AS rest
+    list_concat(phrases, regexp_extract_all(rest, '((?i)[\\p{L}\\p{M}\\p{N}_]+ university\\b)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)[\\p{L}\\p{M}\\p{N}_]+ university\\b', ' ', 'g') AS rest
   FROM inst2
 ),
 inst4 AS (
   SELECT query_id, blank, year, year_op, topic,
-    list_concat(phrases, regexp_extract_all(rest, '((?i)\\b\\w+ institute\\b)', 1)) AS phrases,
-    regexp_replace(rest, '(?i)\\b\\w+ institute\\b', ' ', 'g') AS rest
+    list_concat(phrases, regexp_extract_all(rest, '((?i)[\\p{L}\\p{M}\\p{N}_]+ institute\\b)', 1)) AS phrases,
+    regexp_replace(rest, '(?i)[\\p{L}\\p{M}\\p{N}_]+ institute\\b', ' ', 'g') AS rest
   FROM inst3
 ),
 c0 AS (

@@ -107,6 +107,7 @@ CRIT = [
     (5, None, None, "rain", None, None, None, 2016, 2014),
     (6, "%cells_", None, None, None, None, None, None, None),
     (7, None, None, None, None, "10.", "e", 2010, 2015),
+    (8, None, None, None, ["bern", "iit madras"], None, None, None, None),  # one phrase from each export
 ]
 
 
@@ -120,9 +121,10 @@ def _papers(spark):
         "pub_num", "year", "doi", "article_title", "affiliations",
         F.col("w_afn").alias("author_full_names"), F.col("s_abstract").alias("abstract_s"),
         F.struct(F.col("wos_categories"), F.col("w_afn").alias("author_full_names"), F.lit(None).cast("string").alias("authors"),
-                 F.col("w_abstract").alias("abstract")).alias("w"),
+                 F.col("w_abstract").alias("abstract"), F.col("affiliations")).alias("w"),
         F.struct(F.lit(None).cast("string").alias("author_full_names"), F.lit(None).cast("string").alias("authors"),
-                 F.col("s_abstract").alias("abstract")).alias("s"),
+                 F.col("s_abstract").alias("abstract"),
+                 F.when(F.col("pub_num") == 2, "Physics Dept, IIT Madras").alias("affiliations")).alias("s"),
     )
 
 
@@ -136,6 +138,7 @@ def _criteria(spark):
 
 def _brute(paper, crit):
     pub, year, doi, title, aff, afn, wab, sab, cat = paper
+    scopus_aff = "Physics Dept, IIT Madras" if pub == 2 else None
     _, q_title, q_auth, q_abs, q_aff, q_doi, q_cat, y0, y1 = crit
 
     def term(t):
@@ -153,7 +156,7 @@ def _brute(paper, crit):
         ok &= any(has(v, term(q_abs)) for v in (wab, sab, title))
     for p in q_aff or []:
         if term(p):
-            ok &= has(aff, term(p))
+            ok &= has(aff, term(p)) or has(scopus_aff, term(p))
     if term(q_doi):
         ok &= has(doi, term(q_doi))
     if term(q_cat):
@@ -169,6 +172,7 @@ def test_batch_search_against_brute_force(spark):
     got = sorted(tuple(r) for r in se.batch_search(_papers(spark), _criteria(spark)).collect())
     want = sorted((c[0], p[0]) for c in CRIT for p in PAPERS if _brute(p, c))
     assert got == want
+    assert (8, 2) in got
     assert (3, 3) in got  # a search with every criterion skipped matches every paper
 
 
@@ -221,3 +225,9 @@ def test_single_search_agrees_with_batch_search(spark):
         qid, title, authors, abstract, affiliations, doi, cats, y0, y1 = c
         one = se.search(papers, title, authors, abstract, affiliations, doi, cats, y0, y1)
         assert sorted(r["pub_num"] for r in one.collect()) == sorted(r["pub_num"] for r in batch if r["query_id"] == qid)
+
+
+def test_free_text_words_may_have_any_letters(spark):
+    requests = spark.createDataFrame([(1, "Müller University of Zürich"), (2, "École University about Öl")], "query_id long, text string")
+    got = {r["query_id"]: tuple(r)[3:] for r in se.parse_free_text(requests).collect()}
+    assert got == {1: (["University of Zürich"], None, "Müller"), 2: (["École University"], "Öl", None)}
