@@ -73,8 +73,12 @@ def parse_json_payloads(df: DataFrame, col: str, schema: StructType, blank_missi
     """Decode JSON text in ``col`` into the fields of ``schema``.
 
     With ``blank_missing_strings`` top-level string fields that are missing or
-    null become empty strings.
+    null become empty strings. The other columns of ``df`` stay beside the
+    fields and must have other names.
     """
+    clash = {c.lower() for c in df.columns if c != col} & {f.name.lower() for f in schema.fields}
+    if clash:
+        raise ValueError(f"columns have the names of decoded fields: {', '.join(sorted(clash))}")
     parsed = df.select("*", F.from_json(F.col(col), schema).alias("_p"))
     fields = []
     for f in schema.fields:

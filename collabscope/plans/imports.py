@@ -36,6 +36,8 @@ MERGED_COLUMNS = (
 
 # Raw text column each export is scoped by.
 SCOPE_TEXT = {"wos_records": "addresses", "scopus_records": "affiliations"}
+# The column that identifies a record of each export.
+RECORD_ID = {"wos_records": "ut_unique_wos_id", "scopus_records": "eid"}
 SOURCE_LABEL = {"wos_records": rec.WOS, "scopus_records": rec.SCOPUS}
 
 
@@ -83,6 +85,19 @@ def duplicate_dois(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).orderBy(F.col("n_records").desc(), F.col("doi").asc(), "source")
 
 
+def split_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-scope records with a DOI, each marked by whether its DOI repeats within its export."""
+    c = Corpus(spark, tables_dir)
+    sides = []
+    for name, record_id in RECORD_ID.items():
+        records = _scoped_raw(c, name).filter("doi IS NOT NULL").select(
+            F.lit(SOURCE_LABEL[name]).alias("source"), F.lower("doi").alias("doi"), F.col(record_id).alias("record_id")
+        )
+        repeated, single = rec.split_duplicates(records, "doi")
+        sides += [repeated.withColumn("repeated", F.lit(True)), single.withColumn("repeated", F.lit(False))]
+    return sides[0].unionAll(sides[1]).unionAll(sides[2]).unionAll(sides[3]).select("source", "doi", "record_id", "repeated")
+
+
 def missing_doi_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For in-scope records without a DOI: how many share each ISBN and each ISSN."""
     c = Corpus(spark, tables_dir)

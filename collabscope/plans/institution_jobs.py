@@ -52,7 +52,7 @@ def resume_standardization(
             part = part.join(saved.select(*KEYS), KEYS, "left_anti")
         resolved = inst.standardize_institutions(part, canonical)
         resolved.select(*KEYS, "standardized_name").write.mode("append").parquet(done_path)
-    fresh = spark.read.parquet(done_path).join(wl.select(*KEYS), KEYS, "inner").select(
+    fresh = spark.read.parquet(done_path).join(todo.select(*KEYS), KEYS, "inner").select(
         *KEYS, "standardized_name", F.lit(False).alias("resumed")
     )
     return kept.unionByName(fresh)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collabscope.plans.authorship_jobs import publish_papers
 from collabscope.plans.corpus import Corpus
+from collabscope.plans.imports import MERGED_COLUMNS
 from collabscope.session import new_work_dir
 from collabscope.sources.feather import scan_feather, write_feather
 
 
 def published_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish_papers(Corpus(spark, tables_dir).merged(with_stats=True))
+    """The merged papers with the columns of ``merged_records``, in order of their ids."""
+    return Corpus(spark, tables_dir).merged().select(*MERGED_COLUMNS).orderBy("pub_num")
 
 
 def publish_papers_feather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
