@@ -189,12 +189,13 @@ def doi_key(df: DataFrame) -> DataFrame:
     return df.withColumn("doi", F.lower("doi")).filter(F.col("doi").isNotNull())
 
 
-def dedupe_wos_by_citations(scoped: DataFrame) -> DataFrame:
+def dedupe_wos_by_citations(scoped: DataFrame, count_col: str | None = "n_records") -> DataFrame:
     """One WoS record per DOI: most citations, then ORCID text descending.
 
     Further ties: greatest page count, then smallest author keywords (nulls
     last), then the remaining columns. ``times_cited`` becomes an integer;
-    other values are as stored.
+    other values are as stored. Without ``count_col`` the records of a DOI
+    aren't counted, and identical ones need not be removed before.
     """
     df = doi_key(scoped).withColumn("times_cited", to_int("times_cited"))
     order = [
@@ -204,7 +205,7 @@ def dedupe_wos_by_citations(scoped: DataFrame) -> DataFrame:
         F.col("author_keywords").asc_nulls_last(),
     ]
     order += _tiebreak(df, ["doi", "times_cited", "orcids", "page_count", "author_keywords"])
-    return pick_winner(df, "doi", order)
+    return pick_winner(df, "doi", order, count_col)
 
 
 def null_abstract_marker(df: DataFrame, col: str = "abstract") -> DataFrame:
@@ -212,11 +213,12 @@ def null_abstract_marker(df: DataFrame, col: str = "abstract") -> DataFrame:
     return df.withColumn(col, F.when(F.col(col) != config.NO_ABSTRACT_MARKER, F.col(col)))
 
 
-def dedupe_scopus_by_completeness(scoped: DataFrame) -> DataFrame:
+def dedupe_scopus_by_completeness(scoped: DataFrame, count_col: str | None = "n_records") -> DataFrame:
     """One Scopus record per DOI: has an abstract, then most citations, then earliest year.
 
     Further ties: greatest page count, then smallest title, then the remaining
-    columns. ``times_cited`` and ``year`` become integers.
+    columns. ``times_cited`` and ``year`` become integers. ``count_col`` is as
+    for ``dedupe_wos_by_citations``.
     """
     df = (
         null_abstract_marker(doi_key(scoped))
@@ -231,7 +233,7 @@ def dedupe_scopus_by_completeness(scoped: DataFrame) -> DataFrame:
         F.col("article_title").asc_nulls_last(),
     ]
     order += _tiebreak(df, ["doi", "abstract", "times_cited", "year", "page_count", "article_title"])
-    return pick_winner(df, "doi", order)
+    return pick_winner(df, "doi", order, count_col)
 
 
 # ---------------------------------------------------------------- merge

@@ -17,19 +17,20 @@ def classify_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.classify_areas(c.analysed(), c.table("research_areas"))
 
 
-def _flags(c: Corpus) -> DataFrame:
-    papers = c.analysed()
+def _flags(c: Corpus, papers: DataFrame) -> DataFrame:
     return tr.category_flags(papers, tr.classify_areas(papers, c.table("research_areas")))
 
 
 def category_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per analysed WoS paper: its broad categories and five membership flags."""
-    return _flags(Corpus(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return _flags(c, c.analysed())
 
 
 def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers per year and broad category, long form, before 2025."""
-    return tr.category_trend(_flags(Corpus(spark, tables_dir)))
+    c = Corpus(spark, tables_dir)
+    return tr.category_trend(_flags(c, c.analysed_by_doi()))
 
 
 def multi_category_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,12 +57,12 @@ def keyword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword occurrence counts per period."""
-    return tr.keyword_frequencies(tr.keyword_tokens(Corpus(spark, tables_dir).analysed()))
+    return tr.keyword_frequencies(tr.keyword_tokens(Corpus(spark, tables_dir).analysed_by_doi()))
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-cloud table: up to 100 frequent keywords per period."""
-    freqs = tr.keyword_frequencies(tr.keyword_tokens(Corpus(spark, tables_dir).analysed()))
+    freqs = tr.keyword_frequencies(tr.keyword_tokens(Corpus(spark, tables_dir).analysed_by_doi()))
     return tr.top_keywords(freqs.select("period", "keyword", "freq"))
 
 

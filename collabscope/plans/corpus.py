@@ -18,7 +18,6 @@ from collabscope.config import CountryPair
 from collabscope.operators import authorships as au
 from collabscope.operators import records as rec
 from collabscope.operators.countries import alias_rows
-from collabscope.session import ensure_checkpoint_dir
 from collabscope.sources.tables import read_table
 
 
@@ -70,11 +69,13 @@ class Corpus:
 
     @cached_property
     def wos_winners(self) -> DataFrame:
-        return rec.dedupe_wos_by_citations(self.wos_scoped)
+        """One WoS record per DOI. Identical rows need no removal first: one of them wins."""
+        return rec.dedupe_wos_by_citations(rec.in_scope(self.wos_harmonized, "addresses_w", self.pair), None)
 
     @cached_property
     def scopus_winners(self) -> DataFrame:
-        return rec.dedupe_scopus_by_completeness(self.scopus_scoped)
+        """One Scopus record per DOI, chosen among all in-scope rows."""
+        return rec.dedupe_scopus_by_completeness(rec.in_scope(self.scopus_harmonized, "affiliations", self.pair), None)
 
     # ------------------------------------------------------------ authorships
 
@@ -105,13 +106,22 @@ class Corpus:
 
     # ------------------------------------------------------------ merge
 
-    def unnumbered(self, with_stats: bool = False) -> DataFrame:
-        """Merged winners before ids and before the year cut; optionally with per-paper statistics.
-
-        Statistics are attached to each side's winners before the merge, where
-        both tables are partitioned by DOI, and then taken from WoS for papers
-        in WoS and from Scopus for the others. The plan stays lazy: jobs that
-        never read ``pub_num`` use it directly and skip the numbering pass.
+    @cached_property
+    def paper_ids(self) -> DataFrame:
+        """``doi`` and ``pub_num`` (1, 2, ... in DOI order) of every merged paper; only these are checkpointed."""
+        dois = [
+            rec.doi_key(rec.in_scope(df, text, self.pair).select("doi"))
+            for df, text in ((self.wos_harmonized, "addresses_w"), (self.scopus_harmonized, "affiliations"))
+        ]
+        return rec.assign_ids(dois[0].unionAll(dois[1]).distinct(), "doi", "pub_num")
+
+    def merged_all(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
+        """Merged winners before the year cut, optionally with per-paper statistics.
+
+        Ids and statistics are attached to each side's winners before the merge,
+        where both tables are partitioned by DOI. Statistics are taken from WoS for
+        papers in WoS and from Scopus for the others. Jobs that never read
+        ``pub_num`` leave the ids out and stay one lazy plan.
         """
         w, s = self.wos_winners, self.scopus_winners
         if with_stats:
@@ -119,33 +129,24 @@ class Corpus:
             ss = au.publication_stats(self.scopus_authorships, self.pair)
             w = au.zero_stats(w.join(ws, "doi", "left"))
             s = au.zero_stats(s.join(ss, "doi", "left"))
+        if with_ids:
+            w, s = w.join(self.paper_ids, "doi"), s.join(self.paper_ids, "doi")
         merged = rec.merge_sources(w, s)
-        if with_stats:
-            merged = merged.select(
-                *merged.columns,
-                *[
-                    F.when(F.col("datasource") == rec.SCOPUS, F.col(f"s.{c}")).otherwise(F.col(f"w.{c}")).alias(c)
-                    for c in au.STAT_COLUMNS
-                ],
-            )
-        return merged
-
-    def merged_all(self, with_stats: bool = False) -> DataFrame:
-        """Merged winners numbered 1, 2, ... in DOI order, before the year cut."""
-        key = "merged_stats" if with_stats else "merged_plain"
-        cached = self.__dict__.get(key)
-        if cached is not None:
-            return cached
-        ensure_checkpoint_dir(self.spark)
-        out = rec.assign_ids(self.unnumbered(with_stats), "doi", "pub_num")
-        self.__dict__[key] = out
-        return out
+        stats = [
+            F.when(F.col("datasource") == rec.SCOPUS, F.col(f"s.{c}")).otherwise(F.col(f"w.{c}")).alias(c)
+            for c in au.STAT_COLUMNS if with_stats
+        ]
+        ids = [F.coalesce("w.pub_num", "s.pub_num").alias("pub_num")] if with_ids else []
+        return merged.select(*ids, *merged.columns, *stats)
 
     def merged(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
         """Merged papers cut to the configured year window, with ids unless ``with_ids`` is false."""
-        base = self.merged_all(with_stats) if with_ids else self.unnumbered(with_stats)
-        return rec.filter_years(base, config.YEAR_START, config.YEAR_END)
+        return rec.filter_years(self.merged_all(with_stats, with_ids), config.YEAR_START, config.YEAR_END)
 
     def analysed(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
         """Merged papers whose document type the analysis keeps."""
         return rec.filter_document_types(self.merged(with_stats, with_ids))
+
+    def analysed_by_doi(self) -> DataFrame:
+        """Analysed papers whose ``pub_num`` is the DOI itself, for jobs that tell papers apart but return no ids."""
+        return self.analysed(with_ids=False).withColumn("pub_num", F.col("doi"))

@@ -146,13 +146,13 @@ def any_match(spark: SparkSession, tables_dir: str, pattern: str = "indian? inst
 
 def dedupe_wos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One in-scope WoS record per DOI: most citations, then ORCID text descending."""
-    w = Corpus(spark, tables_dir).wos_winners
+    w = rec.dedupe_wos_by_citations(Corpus(spark, tables_dir).wos_scoped)
     return w.select("doi", "times_cited", "orcids", "article_title", "year", "page_count", "author_keywords", "n_records")
 
 
 def dedupe_scopus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One in-scope Scopus record per DOI: has an abstract, most citations, earliest year."""
-    s = Corpus(spark, tables_dir).scopus_winners
+    s = rec.dedupe_scopus_by_completeness(Corpus(spark, tables_dir).scopus_scoped)
     return s.select("doi", "abstract", "times_cited", "year", "article_title", "page_count", "n_records")
 
 
@@ -202,10 +202,10 @@ def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_title_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title of the lowest-numbered paper of each document type, or '' when that title is null."""
-    m = Corpus(spark, tables_dir).merged()
+    """Title of the first paper by DOI of each document type, or '' when that title is null."""
+    m = Corpus(spark, tables_dir).merged(with_ids=False)
     return m.groupBy("document_type").agg(
-        F.coalesce(F.min_by("article_title", "pub_num"), F.lit("")).alias("first_title")
+        F.coalesce(F.min_by("article_title", "doi"), F.lit("")).alias("first_title")
     )
 
 

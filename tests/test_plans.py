@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from collabscope.plans import imports, search_jobs, works_jobs
+from collabscope.plans import analysis_jobs, imports, search_jobs, works_jobs
 from collabscope.plans.authorship_jobs import publish_papers
 from collabscope.plans.corpus import Corpus
 
@@ -47,6 +47,20 @@ def test_work_scans_read_only_needed_columns(spark, small_dir):
 
 def test_jobs_without_ids_skip_the_numbering_pass(spark, small_dir):
     with_ids = _plan(imports.papers_in_year_range(spark, small_dir))
-    without = _plan(imports.yearly_counts_with_baseline(spark, small_dir))
     assert "ExistingRDD" in with_ids
-    assert "ExistingRDD" not in without and "RangePartitioning" not in without
+    for job in (
+        imports.yearly_counts_with_baseline, imports.first_title_per_type, search_jobs.result_count,
+        analysis_jobs.category_trend, analysis_jobs.keyword_frequencies, analysis_jobs.top_keywords,
+    ):
+        assert "ExistingRDD" not in _plan(job(spark, small_dir))
+
+
+def test_numbering_saves_only_the_dois(spark, small_dir):
+    plan = _plan(imports.papers_in_year_range(spark, small_dir))
+    saved = {line[line.index("ExistingRDD[") + 12:].split("]")[0] for line in plan.split("\n") if "ExistingRDD[" in line}
+    assert {name.split("#")[0] for columns in saved for name in columns.split(",")} == {"doi", "_part", "_mono"}
+
+
+def test_yearly_counts_shuffle_each_export_once_before_the_merge(spark, small_dir):
+    plan = _plan(imports.yearly_counts_with_baseline(spark, small_dir))
+    assert plan.count("hashpartitioning(doi") == 2
