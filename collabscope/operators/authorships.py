@@ -118,21 +118,43 @@ def wos_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list | N
 # ---------------------------------------------------------------- Scopus, inline
 
 
-def country_cut_pattern(country_names: list[str]) -> str:
+def country_cut_pattern(country_names: list[str] | Column) -> Column:
     """Regex whose matches are the institution parts of inline address text.
 
     A part ends after ``, <country>`` when the country name is followed by a
     comma (consumed) or the end of the text; text after the last country is
-    one more part. Longer names are tried first.
+    one more part. Longer names are tried first. The names are one list for all
+    records, or a column with those of each record.
     """
-    names = sorted({n for n in country_names if n}, key=lambda s: (-len(s), s))
-    if not names:
-        return r".+?$"
-    alts = "|".join(r"\Q" + n + r"\E" for n in names)
-    return rf".+?(?:, (?:{alts})(?:,|$)|$)"
+    if isinstance(country_names, Column):
+        ordered = F.array_sort(F.transform(country_names, lambda n: F.struct((-F.length(n)).alias("k"), n.alias("n"))))
+        quoted = F.transform(ordered, lambda x: F.concat(F.lit(r"\Q"), x["n"], F.lit(r"\E")))
+        alts = F.when(F.size(quoted) > 0, F.array_join(quoted, "|"))
+    else:
+        names = sorted({n for n in country_names if n}, key=lambda s: (-len(s), s))
+        alts = F.lit("|".join(r"\Q" + n + r"\E" for n in names) or None)
+    return F.coalesce(F.concat(F.lit("(.+?(?:, (?:"), alts, F.lit(")(?:,|$)|$))")), F.lit("(.+?$)"))
 
 
-def inline_pieces(text: Column, pattern: str) -> Column:
+def named_countries(records: DataFrame, aliases: DataFrame, text_col: str) -> DataFrame:
+    """``doi`` and ``_countries``: the aliases that stand between commas in a record's address text.
+
+    Found by an equi-join, so the alias table may have any size.
+    """
+    longest = aliases.agg(F.max(F.size(F.split("alias", ",")))).first()[0] or 1
+    pieces = records.select("doi", F.explode(F.split(text_col, ";")).alias("_p")).select("doi", F.split(squish("_p"), ",").alias("_p"))
+
+    def runs(n: int) -> Column:
+        # n pieces in a row, without the space after the comma before them
+        return F.transform("_p", lambda _, i: F.substring(F.array_join(F.slice("_p", i + 1, n), ","), 2, 1 << 30))
+
+    found = pieces.select("doi", F.explode(F.array_distinct(F.concat(*[runs(n) for n in range(1, longest + 1)]))).alias("alias"))
+    return found.where("alias != ''").join(aliases.select("alias").distinct(), "alias").groupBy("doi").agg(
+        F.collect_set("alias").alias("_countries")
+    )
+
+
+def inline_pieces(text: Column, pattern: Column) -> Column:
     """``A, place, Country, place, Country; B, ...`` to ``array<struct<name, parts>>``."""
     pieces = F.transform(F.split(text, ";"), lambda p: squish(p))
 
@@ -144,7 +166,7 @@ def inline_pieces(text: Column, pattern: str) -> Column:
     def one(p):
         has_comma = F.instr(p, ",") > 0
         rest = F.when(has_comma, F.substring(p, F.instr(p, ",") + 1, 1 << 30))
-        parts = F.transform(F.regexp_extract_all(rest, F.lit(f"({pattern})"), 1), clean)
+        parts = F.transform(F.regexp_extract_all(rest, pattern, 1), clean)
         parts = F.filter(parts, lambda x: x != "")
         parts = F.coalesce(parts, F.array().cast("array<string>"))
         return F.struct(F.array(F.substring_index(p, ",", 1)).alias("names"), parts.alias("parts"))
@@ -157,7 +179,7 @@ def scopus_country_token(institution: Column) -> Column:
 
 
 def explode_inline_addresses(
-    records: DataFrame, country_names: list[str], authors_col="authors", text_col="addresses_s"
+    records: DataFrame, country_names: list[str] | Column, authors_col="authors", text_col="addresses_s"
 ) -> DataFrame:
     """One row per paper, author and institution from Scopus inline address text (no country)."""
     pieces = inline_pieces(F.col(text_col), country_cut_pattern(country_names))
@@ -171,13 +193,15 @@ def scopus_authorships(winners: DataFrame, aliases: DataFrame, alias_list: list
     """Scopus authorship rows ``(doi, author, institution, country)`` of the deduplicated records.
 
     The country names that end an institution part are built into the parse
-    pattern, so the alias table must be small enough to hold in the plan.
+    pattern: all of them if the alias table is small, else those that each record names.
     """
     if alias_list is None:
         alias_list = alias_rows(aliases)
     if alias_list is None:
-        raise ValueError("the country alias table is too large to build the address pattern")
-    names = [r["alias"] for r in alias_list]
+        winners = winners.join(named_countries(winners, aliases, "addresses_s"), "doi", "left")
+        names = F.coalesce("_countries", F.array().cast("array<string>"))
+    else:
+        names = [r["alias"] for r in alias_list]
     rows = explode_inline_addresses(winners, names).withColumn("_token", scopus_country_token(F.col("institution")))
     return attach_countries(rows, "_token", aliases, alias_list).select(*AUTHORSHIP_COLUMNS)
 

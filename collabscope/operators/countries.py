@@ -4,16 +4,17 @@ A token matches an alias exactly when the two are equal ignoring case. A
 token with no exact match, six or more letters and exactly one alias at edit
 distance 1 (ignoring case) is a ``fuzzy`` match; anything else is ``none``.
 
-Two equivalent ways are offered:
+Aliases that are equal ignoring case are one alias, with the country of the first
+of them. Two ways give the same answers; the size of the alias table only decides
+which plan is used:
 
 * ``resolve_country_expr`` builds the alias table into the expression itself
   (a literal map plus a literal array scanned with a bounded ``levenshtein``),
-  so rows are resolved where they are, without any join or shuffle. It is used
-  when the alias table is proven small.
+  so rows are resolved where they are, without any join or shuffle.
 * ``resolve_token_table`` resolves a table of distinct tokens with joins: an
   equi-join on the lower-cased alias, and for edit distance 1 an equi-join on
   single-deletion variants (two strings within distance 1 always share one),
-  verified with ``levenshtein``. It works for alias tables of any size.
+  verified with ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def resolve_country_expr(token: Column, rows: list) -> Column:
     )
     candidates = F.array(
         *[
-            F.struct(F.lit(r["alias"].lower()).alias("a"), F.lit(r["country"]).alias("country"), F.lit(r["code"]).alias("code"))
-            for r in rows
+            F.struct(F.lit(a).alias("a"), F.lit(country).alias("country"), F.lit(code).alias("code"))
+            for a, (country, code) in exact.items()
         ]
     )
     low = F.lower(token)
@@ -88,9 +89,8 @@ def _deletion_variants(c: Column) -> Column:
 
 def resolve_token_table(tokens: DataFrame, aliases: DataFrame, token_col: str = "token") -> DataFrame:
     """Resolve a table of distinct tokens with equi-joins only; works for any alias table size."""
-    al = aliases.select(F.lower("alias").alias("_a"), "country", "code")
-    # exact: lowest alias wins when two aliases are equal ignoring case
-    al_exact = al.groupBy("_a").agg(F.min_by(F.struct("country", "code"), "_a").alias("_e"))
+    al_exact = aliases.groupBy(F.lower("alias").alias("_a")).agg(F.min_by(F.struct("country", "code"), "alias").alias("_e"))
+    al = al_exact.select("_a", "_e.*")
     t = tokens.select(F.col(token_col).alias("token")).filter(F.col("token").isNotNull()).distinct()
     t = t.withColumn("_low", F.lower("token"))
     exact = t.join(al_exact, t["_low"] == al_exact["_a"], "left").select("token", "_low", "_e")

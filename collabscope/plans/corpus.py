@@ -24,11 +24,15 @@ from collabscope.sources.tables import read_table
 class Corpus:
     """Lazily built import stages over the tables in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, pair: CountryPair = config.DEFAULT_PAIR):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, pair: CountryPair = config.DEFAULT_PAIR,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """``tables`` holds frames to use in place of the stored tables of those names."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.pair = pair
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

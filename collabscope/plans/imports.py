@@ -70,7 +70,7 @@ def collaboration_scope_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-def _scoped_raw(c: Corpus, name: str) -> DataFrame:
+def scoped_raw(c: Corpus, name: str) -> DataFrame:
     """Distinct raw rows of an export whose address text names both countries."""
     return rec.in_scope(c.table(name).distinct(), SCOPE_TEXT[name], c.pair)
 
@@ -80,7 +80,7 @@ def duplicate_dois(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     parts = []
     for name in SCOPE_TEXT:
-        keyed = _scoped_raw(c, name).select(F.lower("doi").alias("doi"))
+        keyed = scoped_raw(c, name).select(F.lower("doi").alias("doi"))
         parts.append(rec.duplicate_keys(keyed, "doi").select(F.lit(SOURCE_LABEL[name]).alias("source"), "doi", "n_records"))
     return parts[0].unionByName(parts[1]).orderBy(F.col("n_records").desc(), F.col("doi").asc(), "source")
 
@@ -90,7 +90,7 @@ def split_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     sides = []
     for name, record_id in RECORD_ID.items():
-        records = _scoped_raw(c, name).filter("doi IS NOT NULL").select(
+        records = scoped_raw(c, name).filter("doi IS NOT NULL").select(
             F.lit(SOURCE_LABEL[name]).alias("source"), F.lower("doi").alias("doi"), F.col(record_id).alias("record_id")
         )
         repeated, single = rec.split_duplicates(records, "doi")
@@ -103,7 +103,7 @@ def missing_doi_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     parts = []
     for name in SCOPE_TEXT:
-        missing = _scoped_raw(c, name).filter(F.col("doi").isNull())
+        missing = scoped_raw(c, name).filter(F.col("doi").isNull())
         kinds = missing.select(
             F.explode(F.array(
                 F.struct(F.lit("isbn").alias("kind"), F.col("isbn").alias("value")),

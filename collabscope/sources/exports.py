@@ -1,87 +1,63 @@
-"""Citation-index exports as delimited text: every matching file, stacked by column name.
+"""Citation-index exports as delimited text: every file's records, stacked by column name.
 
-Export files come in batches of a few hundred records each, and exports taken
-at different times may order or name their columns differently. Reading them
-all with one CSV reader would match columns by **position**, silently. So
-the files are grouped by their header line first: one distributed pass over
-the files' first blocks finds each file's header, each group is read with
-its own header (every column as text, quoted fields with doubled quotes and
-line breaks allowed), and the groups are stacked by column name, absent
-columns filled with null and repeated rows kept.
+Export files come in batches of a few hundred records each, and exports taken at
+different times order or name their columns differently. Each file is parsed as
+a whole, under its own header, in the task that holds it: no header is read
+ahead and nothing about the files passes through the driver.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-# Files listed per folder before the listing is refused as unbounded.
-FILE_LIMIT = 1_000_000
 
+def column_name(header: str) -> str:
+    """A header as a column name: ``UT (Unique WOS ID)`` is ``ut_unique_wos_id``."""
+    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
 
-def list_export_files(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
-    """Paths of the files in ``folder`` whose name matches ``name_pattern``, ignoring case."""
-    listing = (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(F.col("path"))
-        .filter(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).rlike(f"(?i){name_pattern}"))
-    )
-    rows = listing.limit(FILE_LIMIT + 1).collect()
-    if len(rows) > FILE_LIMIT:
-        raise ValueError(f"more than {FILE_LIMIT} export files in {folder}")
-    return sorted(r["path"] for r in rows)
 
+def parse_export(text: str, columns: Sequence[str], sep: str = ",") -> list[list[str | None]]:
+    """The records of one file as lists of ``columns``.
 
-def header_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first line of every file, found on the executors from the blocks that start each file."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    first = lines.filter(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "pos").alias("header"))
-    # The metadata column writes a space in a name as %20, the file listing does not.
-    return {unquote(r["path"]): r["header"] for r in first.collect()}
-
-
-def parse_header(line: str, sep: str) -> list[str]:
-    """Column names of a header line, lower-cased, without a byte-order mark or padding."""
-    names = next(csv.reader(io.StringIO(line.lstrip("﻿")), delimiter=sep, quotechar='"'), [])
-    return [n.strip().lower() for n in names]
-
-
-def scan_exports(spark: SparkSession, folder: str, name_pattern: str, sep: str = ",") -> DataFrame:
-    """Every export in ``folder`` whose file name matches ``name_pattern``, all columns as text.
-
-    Files with the same header are read together; the groups are stacked by
-    column name. Returns an empty frame when no file matches.
+    Quoted fields may hold separators, line breaks and doubled quotes. Columns the
+    file lacks, empty values and ``NA`` are null; blank lines are no records.
     """
-    paths = list_export_files(spark, folder, name_pattern)
-    if not paths:
-        return spark.createDataFrame([], StructType([]))
-    headers = header_lines(spark, paths)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(tuple(parse_header(headers.get(unquote(path), ""), sep)), []).append(path)
-    out = None
-    for names, files in groups.items():
-        schema = StructType([StructField(n, StringType()) for n in names])
-        part = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("sep", sep)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("enforceSchema", True)
-            .csv(files)
-        )
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    csv.field_size_limit(1 << 30)
+    rows = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter=sep)
+    names = [column_name(h) for h in next(rows, [])]
+    places = [names.index(c) if c in names else None for c in columns]
+    records = []
+    for row in rows:
+        if row:
+            values = [row[i].strip(" \t") if i is not None and i < len(row) else "" for i in places]
+            records.append([None if v in ("", "NA") else v for v in values])
+    return records
+
+
+def parse_exports(files: DataFrame, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """``source`` and ``columns``, all text, of every record in ``files`` (``source``, ``content``); repeated records stay."""
+    names = ["source", *columns]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, content in zip(batch["source"], batch["content"]):
+                records = parse_export(content.as_py() or "", columns, sep)
+                values = [[source.as_py()] * len(records), *([r[i] for r in records] for i in range(len(columns)))]
+                yield pa.RecordBatch.from_arrays([pa.array(v, pa.string()) for v in values], names=names)
+
+    return files.select("source", "content").mapInArrow(parsed, ", ".join(f"`{n}` string" for n in names))
+
+
+def scan_exports(spark: SparkSession, folder: str, name_pattern: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
+    """``columns`` of every export in ``folder`` whose file name matches ``name_pattern``, ignoring case."""
+    # The metadata column writes a space in a name as %20.
+    name = F.replace(F.col("_metadata.file_name"), F.lit("%20"), F.lit(" "))
+    texts = spark.read.text(folder, wholetext=True).where(name.rlike(f"(?i){name_pattern}"))
+    return parse_exports(texts.select(F.lit(None).cast("string").alias("source"), F.col("value").alias("content")), columns, sep).drop("source")

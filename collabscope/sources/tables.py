@@ -50,7 +50,7 @@ def scan_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("nullValue", "NA")
         .csv(path)
     )
-    return df.select(
-        *[F.when(F.trim(F.col(f.name)) != "", F.trim(F.col(f.name))).alias(f.name)
-          if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]
-    )
+    clean = {
+        f.name: F.regexp_replace(f"`{f.name}`", r"(?U)^\s+|\s+$", "") for f in df.schema.fields if f.dataType.simpleString() == "string"
+    }
+    return df.select(*[F.when(clean[c] != "", clean[c]).alias(c) if c in clean else F.col(f"`{c}`") for c in df.columns])

@@ -198,3 +198,31 @@ def test_author_ids_pair_by_position(spark):
     )
     got = _rows(au.extract_author_ids(recs), "position", "author", "author_id")
     assert got == [(1, "Muster A.", 57000001), (2, "Rao V.", None), (3, "Extra E.", None)]
+
+
+def test_thousands_of_aliases_give_the_same_rows(spark):
+    """The records are made up; the added aliases name no place in them."""
+    small = _aliases(spark).unionAll(spark.createDataFrame([("Korea, Republic of", "South Korea", "KR")], _aliases(spark).schema))
+    filler = spark.range(6000).selectExpr("concat('Territory number ', id) alias", "'Nowhere' country", "'XX' code")
+    large = small.unionAll(filler)
+    scopus = spark.createDataFrame([
+        ("10.1/a", "Muster A.; Rao V.", "Muster A., ETH, Zurich, Switzerland, Indian Institute, Delhi, India; Rao V., Lab, INDIA"),
+        ("10.1/b", "Kim S.; Solo Z.", "Kim S., Lab, Seoul, Korea, Republic of, Dept, Bern, Swtzerland; Solo Z., Lonely Lab"),
+        ("10.1/c", "Ghost Q.", None),
+    ], "doi string, authors string, addresses_s string")
+    wos = spark.createDataFrame([
+        ("10.1/a", "Muster, A; Rao, V", "[Muster, A] ETH, Zurich, Switzerland; [Rao, V] Lab, Delhi, INDIA"),
+        ("10.1/b", "Rao, V", "[Rao, V] Lab, Bern, Swtzerland"),
+    ], "doi string, author_full_names string, addresses_w string")
+    for parse, records in ((au.scopus_authorships, scopus), (au.wos_authorships, wos)):
+        want = _rows(parse(records, small), *au.AUTHORSHIP_COLUMNS)
+        assert _rows(parse(records, large), *au.AUTHORSHIP_COLUMNS) == want
+        assert {r[3] for r in want} >= {"India", "Switzerland"}
+
+
+def test_aliases_that_differ_in_case_are_one(spark):
+    aliases = spark.createDataFrame([("Germany", "Germany", "DE"), ("GERMANY", "Germany", "DE")], "alias string, country string, code string")
+    df = spark.createDataFrame([("Germanyy",)], "token string")
+    expr = resolve_country_expr(F.col("token"), aliases.collect())
+    assert df.select(expr["match"]).first()[0] == "fuzzy"
+    assert resolve_token_table(df, aliases).first()["match"] == "fuzzy"
