@@ -16,8 +16,11 @@ class LogisticCalibration:
     weights: np.ndarray
 
     def __call__(self, measures: np.ndarray) -> np.ndarray:
-        z = (measures - self.mean) / self.scale
-        return 1.0 / (1.0 + np.exp(-np.clip(z @ self.weights[1:] + self.weights[0], -40, 40)))
+        # Summed column by column: a matrix product rounds differently from batch to batch.
+        z = np.full(len(measures), self.weights[0])
+        for column, weight in zip(((measures - self.mean) / self.scale).T, self.weights[1:]):
+            z += column * weight
+        return 1.0 / (1.0 + np.exp(-np.clip(z, -40, 40)))
 
 
 def fit_logistic(measures: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 40) -> LogisticCalibration:
