@@ -95,4 +95,4 @@ DEFAULT_PERIODS = (
 
 # Lowest token-overlap score at which the institution matcher still offers a
 # guess; below it the status is "none".
-GUESS_THRESHOLD = 0.2
+GUESS_THRESHOLD = 0.5

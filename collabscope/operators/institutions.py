@@ -3,31 +3,32 @@
 ``standardize_institutions`` picks, for each raw institution string, a
 canonical name of the row's own country:
 
-* ``matched`` (score 1.0) when the lower-cased text contains a canonical name;
-  the longest contained name wins, ties to the smallest. Containment is found
-  with an Aho-Corasick automaton per country, so each text is scanned once
-  whatever the number of candidates and no candidate pairs are produced.
+* ``matched`` (score 1.0) when the lower-cased text contains a canonical name and
+  none of the others it contains is as long.
 * ``guess`` when the candidate whose distinctive words are best covered by
   the text's words (after expanding common WoS abbreviations) covers at
   least half of them; the score is below 1.
 * ``none`` otherwise, with a null name.
 
-The automata and word indexes are built on the executors from the canonical
-list, which is a lookup table checked for size before it is shipped.
+Candidates are found by equi-joins: a text can only contain a name if it holds the
+name's rarest three letters, and only words that few names share can decide a
+guess. The canonical list may have any size.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from collabscope import config
-from collabscope.sources.tables import collect_lookup, small_lookup
+from collabscope.sources.tables import small_lookup
 
 # Abbreviations used in WoS address text, expanded before words are compared.
 ABBREVIATIONS = {
@@ -67,7 +68,6 @@ ABBREVIATIONS = {
 FILLER_WORDS = {"of", "the", "and", "for", "de", "in", "at", "&"}
 
 
-
 def words(text: str) -> list[str]:
     """Lower-cased, accent-folded words with abbreviations expanded and filler words removed."""
     folded = unicodedata.normalize("NFKD", text.lower())
@@ -80,73 +80,46 @@ def words(text: str) -> list[str]:
     return out
 
 
-class NameIndex:
-    """Candidates of one country: an Aho-Corasick automaton and a word index."""
-
-    def __init__(self, names: list[str]):
-        import ahocorasick
-
-        self.names = sorted(set(names))
-        self.automaton = ahocorasick.Automaton()
-        for i, n in enumerate(self.names):
-            key = n.lower()
-            if key:
-                prev = self.automaton.get(key, None)
-                if prev is None:
-                    self.automaton.add_word(key, i)
-        if len(self.automaton):
-            self.automaton.make_automaton()
-        self.name_words = [set(words(n)) for n in self.names]
-        df: dict[str, int] = {}
-        for ws in self.name_words:
-            for w in ws:
-                df[w] = df.get(w, 0) + 1
-        # words shared by many names (such as "university") do not distinguish them
-        self.common = {w for w, k in df.items() if k >= 3}
-        self.by_word: dict[str, list[int]] = {}
-        for i, ws in enumerate(self.name_words):
-            for w in ws - self.common:
-                self.by_word.setdefault(w, []).append(i)
-
-    def contained(self, text: str) -> str | None:
-        if not len(self.automaton):
-            return None
-        best = None
-        for _, i in self.automaton.iter(text.lower()):
-            n = self.names[i]
-            if best is None or (len(n), _neg(n)) > (len(best), _neg(best)):
-                best = n
-        return best
-
-    def guess(self, text: str) -> tuple[str | None, float]:
-        tw = set(words(text))
-        best, best_key = None, (0.0, 0, ())
-        for i in {i for w in tw for i in self.by_word.get(w, ())}:
-            ws = self.name_words[i]
-            shared = len(ws & tw)
-            cover = shared / len(ws) if ws else 0.0
-            key = (cover, shared, _neg(self.names[i]))
-            if key > best_key:
-                best, best_key = self.names[i], key
-        return best, best_key[0]
-
-
-def _neg(s: str) -> tuple:
-    """Sort key that makes the smaller string the greater one."""
-    return tuple(-ord(c) for c in s) + (1,)
-
-
-def resolve_one(index: NameIndex | None, text: str | None, guess_threshold: float) -> tuple[str | None, str, float]:
-    if index is None or text is None:
-        return None, "none", 0.0
-    hit = index.contained(text)
-    if hit is not None:
-        return hit, "matched", 1.0
-    name, cover = index.guess(text)
-    score = round(0.95 * cover, 6)
-    if name is not None and cover >= 0.5 and cover >= guess_threshold:
-        return name, "guess", score
-    return None, "none", score
+@F.arrow_udf(ArrayType(StringType()))
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """The different ``words`` of each text."""
+    return pa.array([None if t is None else sorted(set(words(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+
+# Words that this many names of a country share (such as "university") don't tell them apart.
+COMMON_WORD = 3
+
+
+def _grams(text: Column, size: int) -> Column:
+    """The different strings of ``size`` letters in a text; a shorter text is its own."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+
+
+def contained_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``held`` per (institution, country): the names its text contains as ``(length, name)``, longest first."""
+    low = F.lower("name")
+    grams = names.select("country", "name", F.explode(_grams(low, 3)).alias("gram"))
+    rarity = grams.groupBy("country", "gram").agg(F.count(F.lit(1)).alias("n"))
+    keys = grams.join(rarity, ["country", "gram"]).groupBy("country", "name").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram"))
+    text = F.lower("institution")
+    looked = texts.select("*", F.explode(F.array_distinct(F.concat(*[_grams(text, n) for n in (1, 2, 3)]))).alias("gram"))
+    found = looked.join(keys, ["country", "gram"]).where(F.contains(text, low))
+    entry = F.struct((-F.length("name")).alias("size"), "name")
+    return found.groupBy("institution", "country").agg(F.array_sort(F.collect_set(entry)).alias("held"))
+
+
+def covered_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``best`` per (institution, country): the name whose words the text covers best, as ``(-cover, -shared, name)``."""
+    worded = names.select("country", "name", distinct_words("name").alias("name_words"))
+    by_word = worded.select("*", F.explode("name_words").alias("word"))
+    telling = by_word.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < COMMON_WORD)
+    by_word = by_word.join(telling.select("country", "word"), ["country", "word"])
+    read = texts.select("*", distinct_words("institution").alias("words"))
+    pairs = read.select("*", F.explode("words").alias("word")).join(by_word, ["country", "word"])
+    shared = F.size(F.array_intersect("words", "name_words"))
+    entry = F.struct((-shared / F.size("name_words")).alias("cover"), (-shared).alias("shared"), "name")
+    return pairs.groupBy("institution", "country").agg(F.min(entry).alias("best"))
 
 
 def standardize_institutions(
@@ -154,72 +127,50 @@ def standardize_institutions(
 ) -> DataFrame:
     """The worklist with ``standardized_name``, ``status`` and ``score`` from the row's own country.
 
-    Each distinct (institution, country) is resolved once, in Arrow batches on
-    the executors, and the answers are joined back to the worklist rows (a
-    name listed under both sources is matched once).
+    Each distinct (institution, country) is resolved once and joined back to the
+    worklist rows. The worklist is read several times, so it should be a stored table.
     """
-    rows = collect_lookup(canonical.select("country", "canonical_name").distinct())
-    by_country: dict[str, list[str]] = {}
-    for r in rows:
-        by_country.setdefault(r["country"], []).append(r["canonical_name"])
-    shipped = worklist.sparkSession.sparkContext.broadcast(by_country)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        indexes: dict[str, NameIndex] = {}
-        lists = shipped.value
-        for pdf in batches:
-            out = []
-            for inst, country in zip(pdf["institution"], pdf["country"]):
-                if country in lists and country not in indexes:
-                    indexes[country] = NameIndex(lists[country])
-                idx = indexes.get(country)
-                out.append(resolve_one(idx, inst if isinstance(inst, str) else None, guess_threshold))
-            yield pd.DataFrame({
-                "_inst": pdf["institution"],
-                "_country": pdf["country"],
-                "standardized_name": [o[0] for o in out],
-                "status": [o[1] for o in out],
-                "score": [float(o[2]) for o in out],
-            })
-
-    names = worklist.select("institution", "country").distinct()
-    resolved = names.mapInPandas(
-        run, "_inst string, _country string, standardized_name string, status string, score double"
-    )
-    base = worklist.select("institution", "country", "datasource", "n_papers", "n_auth")
-    cond = [F.col("institution").eqNullSafe(F.col("_inst")), F.col("country").eqNullSafe(F.col("_country"))]
-    return base.join(resolved, cond, "left").select(
-        "institution", "country", "datasource", "n_papers", "n_auth", "standardized_name", "status", "score"
+    texts = worklist.select("institution", "country").where("institution IS NOT NULL AND country IS NOT NULL").distinct()
+    names = canonical.select("country", F.col("canonical_name").alias("name")).where("name != ''").distinct()
+    keys = ["institution", "country"]
+    rows = worklist.select("institution", "country", "datasource", "n_papers", "n_auth")
+    rows = rows.join(contained_names(texts, names), keys, "left").join(covered_names(texts, names), keys, "left")
+    longest, second = F.get("held", 0), F.get("held", 1)
+    matched = longest.isNotNull() & (second.isNull() | (longest["size"] < second["size"]))
+    cover = F.when(longest.isNotNull(), 1.0).otherwise(F.coalesce(-F.col("best.cover"), F.lit(0.0)))
+    status = F.when(matched, "matched").when(cover >= guess_threshold, "guess").otherwise("none")
+    rows = rows.withColumn("status", F.coalesce(status, F.lit("none"))).withColumn(
+        "score", F.when(F.col("status") == "matched", 1.0).otherwise(F.round(0.95 * cover, 6))
     )
+    name = F.when(F.col("status") != "none", F.coalesce(longest["name"], F.col("best.name")))
+    return rows.select(*keys, "datasource", "n_papers", "n_auth", name.alias("standardized_name"), "status", "score")
+
+
+# Tasks that share the names of one country; each gets the country's candidates once.
+RESOLVER_TASKS = 16
 
 
 def resolve_names_with(
     worklist: DataFrame, canonical: DataFrame, resolver: Callable[[str, list[str]], str | None]
 ) -> DataFrame:
-    """Call ``resolver(name, candidates)`` once per distinct (institution, country); store the trimmed answer.
-
-    The answers are computed over distinct names in Arrow batches on the
-    executors and joined back to the worklist rows.
-    """
-    rows = collect_lookup(canonical.select("country", "canonical_name").distinct())
-    by_country: dict[str, list[str]] = {}
-    for r in rows:
-        by_country.setdefault(r["country"], []).append(r["canonical_name"])
-    shipped = worklist.sparkSession.sparkContext.broadcast({k: sorted(v) for k, v in by_country.items()})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lists = shipped.value
-        for pdf in batches:
-            answers = []
-            for inst, country in zip(pdf["institution"], pdf["country"]):
-                a = resolver(inst, lists.get(country, [])) if isinstance(inst, str) else None
-                answers.append(a.strip() if isinstance(a, str) else None)
-            yield pd.DataFrame({"institution": pdf["institution"], "country": pdf["country"], "standardized_name": answers})
-
-    names = worklist.select("institution", "country").distinct()
-    resolved = names.mapInPandas(run, "institution string, country string, standardized_name string")
-    cond = [worklist["institution"].eqNullSafe(resolved["institution"]), worklist["country"].eqNullSafe(resolved["country"])]
-    return worklist.join(resolved, cond, "left").select(worklist["*"], resolved["standardized_name"])
+    """Call ``resolver(name, candidates)`` once per distinct (institution, country); store the trimmed answer."""
+
+    def run(texts: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+        candidates = sorted(names["canonical_name"])
+        answers = [resolver(text, candidates) for text in texts["institution"]]
+        answers = [a.strip() if isinstance(a, str) else None for a in answers]
+        found = {"institution": list(texts["institution"]), "country": list(texts["country"]), "standardized_name": answers}
+        return pd.DataFrame(found, dtype=object)
+
+    part = F.pmod(F.xxhash64("institution"), F.lit(RESOLVER_TASKS)).alias("part")
+    texts = worklist.where("institution IS NOT NULL").select("institution", "country", part).distinct()
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RESOLVER_TASKS - 1).cast("long"))).alias("part")
+    names = canonical.select("country", "canonical_name").distinct().select("*", parts)
+    resolved = texts.groupBy("country", "part").cogroup(names.groupBy("country", "part")).applyInPandas(
+        run, "institution string, country string, standardized_name string"
+    )
+    same = [worklist[c].eqNullSafe(resolved[c]) for c in ("institution", "country")]
+    return worklist.join(resolved, same, "left").select(worklist["*"], resolved["standardized_name"])
 
 
 def longest_contained_resolver(name: str, candidates: list[str]) -> str:

@@ -22,7 +22,8 @@ KEYS = ["institution", "country", "datasource"]
 def standardize_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each worklist row with a canonical name of its own country, a status and a score."""
     c = Corpus(spark, tables_dir)
-    return inst.standardize_institutions(worklist(c), c.table("canonical_institutions"))
+    names = write_stage(worklist(c), f"{new_work_dir(spark, 'worklist')}/names")
+    return inst.standardize_institutions(names, c.table("canonical_institutions"))
 
 
 def resume_standardization(

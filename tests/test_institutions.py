@@ -49,6 +49,19 @@ def test_standardize_matches_longest_contained_name_of_own_country(spark):
     assert max(v[2] for v in out.values() if v[1] != "matched") < 1.0
 
 
+def test_a_long_list_of_names_and_equally_long_ones(spark):
+    filler = spark.range(100_001).selectExpr("'Switzerland' country", "concat('Academy number ', id) canonical_name")
+    twins = spark.createDataFrame([("Switzerland", "Lab Ost"), ("Switzerland", "Lab Wes"), ("India", "X")], "country string, canonical_name string")
+    names = _canonical(spark).unionAll(filler).unionAll(twins)
+    texts = ["ETH Zurich, Zurich", "Academy Number 77, Bern", "Lab Ost and Lab Wes", "xyz"]
+    wl = spark.createDataFrame([(t, "India" if t == "xyz" else "Switzerland", "WoS", 1, 1) for t in texts], WL_SCHEMA)
+    got = {r["institution"]: (r["standardized_name"], r["status"]) for r in inst.standardize_institutions(wl, names).collect()}
+    assert got == {
+        texts[0]: ("ETH Zurich", "matched"), texts[1]: ("Academy number 77", "matched"),
+        texts[2]: ("Lab Ost", "guess"), texts[3]: ("X", "matched"),
+    }
+
+
 def test_resolver_hook_runs_once_per_distinct_name(spark):
     wl = spark.createDataFrame(
         [("ETH Zurich, Zurich", "Switzerland", "WoS", 1, 1), ("ETH Zurich, Zurich", "Switzerland", "Scopus", 1, 1),
