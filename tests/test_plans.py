@@ -64,3 +64,7 @@ def test_numbering_saves_only_the_dois(spark, small_dir):
 def test_yearly_counts_shuffle_each_export_once_before_the_merge(spark, small_dir):
     plan = _plan(imports.yearly_counts_with_baseline(spark, small_dir))
     assert plan.count("hashpartitioning(doi") == 2
+
+
+def test_free_text_plan_stays_short(spark, small_dir):
+    assert len(_plan(search_jobs.parse_free_text(spark, small_dir))) < 40_000
