@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from collabscope.llm import nearest
@@ -41,6 +43,20 @@ def test_recall_and_exact_scores(spark):
     assert [v for _, v, _ in sorted(got[1500])] == [7, 1501, 1502, 1503, 1504]
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_where_neighbours_lie_far_apart(spark, data_root, tables):
+    frame = spark.read.parquet(os.path.join(data_root, tables, "embeddings.parquet")).select("vec_id", "embedding")
+    rows = frame.toPandas()
+    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = units @ units.T
+    np.fill_diagonal(scores, -2)
+    best = np.argsort(-scores, axis=1)[:, :5]
+    true = {(query, vec) for query, row in zip(ids.tolist(), ids[best].tolist()) for vec in row}
+    got = nearest.nearest_neighbours(frame, F.lit(True)).select("query_id", "vec_id").collect()
+    assert len(true & {tuple(r) for r in got}) >= 0.95 * len(true)
+
+
 def test_blocks_and_few_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_VECTORS", 3)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 2)
