@@ -4,7 +4,7 @@ A pseudo-rotation (random signs and a fast Hadamard transform, three times over)
 spreads a unit vector over all axes; its hash is the signed axis it lies nearest
 to. Every vector is filed under one axis in each of several tables. A query also
 looks under the next nearest axes of every table, and all vectors found there are
-compared with it exactly.
+compared with it exactly. Where these are too few, the query is compared with all.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from collabscope.session import new_work_dir
+from collabscope.sources.sinks import write_stage
+
 # Finds over nine in ten of the true neighbours even where they lie as far apart as a cosine of 0.3.
 TABLES = 8
 PROBES = 16
@@ -111,23 +114,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return doubles.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 5, tables: int = TABLES, probes: int = PROBES,
-) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
-
-    ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows that
-    ``is_query`` picks. Nearness is the largest cosine, ties go to the smaller id,
-    and a query isn't its own neighbour. Null and zero vectors and those with null
-    or not finite components take no part; all others have the same length. An
-    axis with many vectors is compared in blocks, by several tasks. Of equal
-    vectors only the ``k`` + 1 smallest ids can be an answer, so the rest are not filed.
-    """
-    usable = usable_vectors(vectors)
-    alike = Window.partitionBy("embedding").orderBy("vec_id")
-    answers = usable.withColumn("__copy", F.row_number().over(alike)).where(F.col("__copy") <= k + 1).drop("__copy")
-    filed = _filed(answers, tables, 1)
-    asked = _filed(usable.where(is_query), tables, probes)
+def _compared(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors of ``filed`` to each query of ``asked`` among those under the same places."""
 
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("place").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
@@ -139,7 +127,7 @@ def nearest_neighbours(
         """Each row goes to one of its side's blocks, once for every block of the other side."""
         mine = F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.join(grid, "place").select("place", "vec_id", "embedding", mine, every)
+        return rows.join(F.broadcast(grid), "place").select("place", "vec_id", "embedding", mine, every)
 
     pairs = dealt(asked, "q_blocks", "v_blocks").groupBy("place", "q_blocks", "v_blocks").cogroup(
         dealt(filed, "v_blocks", "q_blocks").groupBy("place", "q_blocks", "v_blocks")
@@ -150,3 +138,31 @@ def nearest_neighbours(
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = pairs.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_neighbours(
+    vectors: DataFrame, is_query: Column, k: int = 5, tables: int = TABLES, probes: int = PROBES,
+) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
+
+    ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows that
+    ``is_query`` picks. Nearness is the largest cosine, ties go to the smaller id,
+    and a query isn't its own neighbour. Null and zero vectors and those with null
+    or not finite components take no part; all others have the same length. An
+    axis with many vectors is compared in blocks, by several tasks. Of equal
+    vectors only the ``k`` + 1 smallest ids can be an answer, so the rest are not filed.
+    A query that finds fewer than ``k`` vectors under its axes is compared with all.
+    """
+    usable = usable_vectors(vectors)
+    alike = Window.partitionBy("embedding").orderBy("vec_id")
+    answers = usable.withColumn("__copy", F.row_number().over(alike)).where(F.col("__copy") <= k + 1).drop("__copy")
+    queries = usable.where(is_query)
+    folder = new_work_dir(vectors.sparkSession, "nearest")
+    found = write_stage(_compared(_filed(answers, tables, 1), _filed(queries, tables, probes), k), f"{folder}/found")
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(complete, "vec_id", "left_anti")
+    if short.isEmpty():
+        return found
+    one_place = [F.lit(0).alias("place"), *(F.col(c).alias(c) for c in ("vec_id", "embedding"))]
+    everywhere = _compared(answers.select(one_place), short.select(one_place), k)
+    return found.join(complete.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(everywhere)

@@ -66,3 +66,14 @@ def test_blocks_and_few_vectors(spark, monkeypatch):
     assert len(got) == 24
     assert nearest.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(frame.limit(1), F.lit(True)).count() == 0
+
+
+def test_few_vectors_of_many_dimensions_all_come_out(spark):
+    vectors = np.random.default_rng(3).normal(size=(6, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for few in (6, 4):
+        got = nearest.nearest_neighbours(frame.where(F.col("vec_id") < few), F.lit(True)).collect()
+        pairs = {(r["query_id"], r["vec_id"]) for r in got}
+        assert pairs == {(q, v) for q in range(few) for v in range(few) if q != v}
+        assert len(got) == len(pairs)
+        assert {r["rank"] for r in got} == set(range(1, few))
