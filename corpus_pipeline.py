@@ -33,11 +33,14 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id get one of their own."""
-    named = docs.withColumn("__id", F.coalesce("doc_id", F.xxhash64("text")))
+    """The document with the smallest id of each group of near duplicates; one without an id only if all lack it.
+
+    Different texts count as different documents, even with the same id or none.
+    """
+    named = docs.withColumn("__id", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
     groups = simhash.near_duplicates(named.select(F.col("__id").alias("doc_id"), "text"), words=4, bits=4)
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__id"))
-    same = Window.partitionBy("__id").orderBy(F.xxhash64("text"))
+    same = Window.partitionBy("__id").orderBy("doc_id")
     kept = named.join(firsts, "__id", "left_semi").withColumn("__copy", F.row_number().over(same))
     return kept.where("__copy = 1").select(*docs.columns)
 
