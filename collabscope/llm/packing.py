@@ -5,8 +5,9 @@ there are no more lengths than tokens in a sequence. So the plan is made from th
 length histogram, whatever the size of the corpus: a linear program over
 configurations (which lengths share a sequence). Multiplicative weights price
 the lengths, a knapsack over the prices finds the best configuration, and it is
-taken as often as whole counts allow. What rounding leaves is filled up by best
-fit, largest pieces first. Pieces then look up their place in the plan by length
+taken as often as whole counts allow. A small corpus is priced as several copies
+of itself, and the counts are divided and rounded afterwards. What rounding
+leaves is filled up by best fit, largest pieces first. Pieces then look up their place in the plan by length
 and by their number among the pieces of that length.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -36,6 +38,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PRICED = 300
 PRICE_STEP = 0.5
 
+# Pieces of each length, on average, that are priced at least; smaller corpora are copied until they have them.
+PRICED_PIECES = 16
+
 # How a text is split before byte pairs are merged; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -165,13 +170,36 @@ def _best_fit(left: np.ndarray, size: int) -> list[tuple[list[int], int]]:
     return [entry for room in rooms for entry in room]
 
 
+def _rounded(
+    priced: Counter[tuple[int, ...]], demand: np.ndarray, copies: int
+) -> tuple[list[tuple[list[int], int]], np.ndarray]:
+    """Configurations for one of ``copies`` equal demands, and the pieces that they leave.
+
+    Whole shares come first, then one more sequence for each broken share, the
+    largest first, as long as its pieces are left.
+    """
+    left, plan = demand.copy(), []
+    shares = sorted(priced.items(), key=lambda entry: (-(entry[1] % copies), entry[0]))
+    whole = [(lengths, sequences // copies) for lengths, sequences in shares]
+    broken = [(lengths, 1) for lengths, sequences in shares if sequences % copies]
+    for lengths, wanted in whole + broken:
+        used, times = np.unique(lengths, return_counts=True)
+        sequences = min(wanted, int((left[used] // times).min()))
+        if sequences:
+            left[used] -= times * sequences
+            plan.append((list(lengths), sequences))
+    return plan, left
+
+
 def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
     """Configurations and how many sequences have each; together they hold every counted piece once."""
     demand = np.zeros(size + 1, np.int64)
     for length, count in counts.items():
         demand[length] = count
-    left = demand.copy()
-    priced: list[tuple[list[int], int]] = []
+    copies = max(1, -(-PRICED_PIECES * np.count_nonzero(demand[:size]) // max(1, int(demand[:size].sum()))))
+    supply = demand * copies
+    left = supply.copy()
+    priced: Counter[tuple[int, ...]] = Counter()
     prices = (np.arange(size + 1) / size) ** 1.25
     for _ in range(PRICED):
         lengths = np.flatnonzero(left[:size])
@@ -181,10 +209,11 @@ def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tu
         sequences = int((left[used] // times).min())
         if sequences:
             left[used] -= times * sequences
-            priced.append((np.repeat(used, times).tolist(), sequences))
-        prices[used] *= 1 - PRICE_STEP * np.maximum(times * max(sequences, 1) / demand[used], 0.02)
-    # What rounding left is filled up in two ways; small corpora may do best without prices.
-    plans = [priced + _filled(left, size), priced + _best_fit(left, size), _best_fit(demand, size)]
+            priced[tuple(np.repeat(used, times).tolist())] += sequences
+        prices[used] *= 1 - PRICE_STEP * np.clip(times * max(sequences, 1) / supply[used], 0.02, 1)
+    rounded, left = _rounded(priced, demand, copies)
+    # What rounding left is filled up in two ways; a few dozen pieces may need a sequence less without prices.
+    plans = [rounded + _filled(left, size), rounded + _best_fit(left, size), _best_fit(demand, size)]
     return min(plans, key=lambda plan: sum(sequences for _, sequences in plan))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -67,6 +68,12 @@ def test_plans_hold_every_piece_in_no_more_sequences_than_best_fit():
         assert lengths.sum() / 100 <= used <= best_fit_decreasing(lengths, 100)
 
 
+def test_a_small_corpus_is_priced_too():
+    lengths = np.random.default_rng(1).integers(10, 60, 150)
+    used = sum(times for _, times in packing_plan(Counter(map(int, lengths)), 100))
+    assert used == math.ceil(lengths.sum() / 100) < best_fit_decreasing(lengths, 100)
+
+
 def test_documents_fill_sequences_without_gaps(spark):
     texts = [
         None, "", " ", "a", "It's 3 o'clock <|endoftext|> déjà vu\n\n  x", "word " * 700, "one two " * 90, "same", "same",
