@@ -11,8 +11,8 @@ canonical name of the row's own country:
 * ``none`` otherwise, with a null name.
 
 Candidates are found by equi-joins: a text can only contain a name if it holds the
-name's rarest three letters, and only words that few names share can decide a
-guess. The canonical list may have any size.
+name's rarest three letters, and a name can only be guessed from words that few
+names share or that are its rarest. The canonical list may have any size.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ def distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([None if t is None else sorted(set(words(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
-# Words that this many names of a country share (such as "university") don't tell them apart.
+# Words that this many names of a country share (such as "university") don't tell them apart,
+# unless a name has no rarer one.
 COMMON_WORD = 3
 
 
@@ -113,8 +114,10 @@ def covered_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """``best`` per (institution, country): the name whose words the text covers best, as ``(-cover, -shared, name)``."""
     worded = names.select("country", "name", distinct_words("name").alias("name_words"))
     by_word = worded.select("*", F.explode("name_words").alias("word"))
-    telling = by_word.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < COMMON_WORD)
-    by_word = by_word.join(telling.select("country", "word"), ["country", "word"])
+    shares = by_word.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.min("n").over(Window.partitionBy("country", "name"))
+    by_word = by_word.join(shares, ["country", "word"]).withColumn("rarest", rarest)
+    by_word = by_word.where((F.col("n") < COMMON_WORD) | (F.col("n") == F.col("rarest"))).drop("n", "rarest")
     read = texts.select("*", distinct_words("institution").alias("words"))
     pairs = read.select("*", F.explode("words").alias("word")).join(by_word, ["country", "word"])
     shared = F.size(F.array_intersect("words", "name_words"))

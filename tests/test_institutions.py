@@ -79,6 +79,14 @@ def test_resolver_hook_runs_once_per_distinct_name(spark):
                    ("WoS", "Lab X", "---")]
 
 
+def test_names_made_of_words_that_many_share_can_be_guessed(spark):
+    names = ["University of Delhi", "Delhi Hospital", "Delhi School", "University Hospital", "University School"]
+    canonical = spark.createDataFrame([("India", n) for n in names], "country string, canonical_name string")
+    wl = spark.createDataFrame([("Univ Delhi", "India", "WoS", 1, 1)], WL_SCHEMA)
+    row = inst.standardize_institutions(wl, canonical).first()
+    assert (row["standardized_name"], row["status"]) == ("University of Delhi", "guess")
+
+
 def test_apply_standard_names_keeps_one_row_per_input_row(spark):
     rows = spark.createDataFrame(
         [("d1", "WoS", "A", "ETH Zurich, Zurich", "Switzerland"), ("d2", "Scopus", "B", "Lab", "Switzerland")],
