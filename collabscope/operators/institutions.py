@@ -149,8 +149,10 @@ def standardize_institutions(
     return rows.select(*keys, "datasource", "n_papers", "n_auth", name.alias("standardized_name"), "status", "score")
 
 
-# Tasks that share the names of one country; each gets the country's candidates once.
-RESOLVER_TASKS = 16
+# Groups that each country's texts are dealt to at least, and texts of a group on average at most.
+# Each group is held by one task and gets the country's candidates once.
+RESOLVER_GROUPS = 16
+RESOLVER_TEXTS = 5_000
 
 
 def resolve_names_with(
@@ -165,10 +167,14 @@ def resolve_names_with(
         found = {"institution": list(texts["institution"]), "country": list(texts["country"]), "standardized_name": answers}
         return pd.DataFrame(found, dtype=object)
 
-    part = F.pmod(F.xxhash64("institution"), F.lit(RESOLVER_TASKS)).alias("part")
-    texts = worklist.where("institution IS NOT NULL").select("institution", "country", part).distinct()
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RESOLVER_TASKS - 1).cast("long"))).alias("part")
-    names = canonical.select("country", "canonical_name").distinct().select("*", parts)
+    texts = worklist.where("institution IS NOT NULL").select("institution", "country").distinct()
+    groups = F.greatest(F.lit(RESOLVER_GROUPS), F.ceil(F.count(F.lit(1)) / RESOLVER_TEXTS)).alias("groups")
+    countries = F.broadcast(texts.groupBy(F.col("country").alias("of")).agg(groups))
+    own = F.col("country").eqNullSafe(F.col("of"))
+    part = F.pmod(F.xxhash64("institution"), "groups").alias("part")
+    texts = texts.join(countries, own).select("institution", "country", part)
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part")
+    names = canonical.select("country", "canonical_name").distinct().join(countries, own).select("country", "canonical_name", parts)
     resolved = texts.groupBy("country", "part").cogroup(names.groupBy("country", "part")).applyInPandas(
         run, "institution string, country string, standardized_name string"
     )

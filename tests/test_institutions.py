@@ -87,6 +87,20 @@ def test_names_made_of_words_that_many_share_can_be_guessed(spark):
     assert (row["standardized_name"], row["status"]) == ("University of Delhi", "guess")
 
 
+def test_resolver_groups_stay_small_in_a_large_country(spark):
+    wl = spark.range(160_000).selectExpr(
+        "concat('Lab ', id) institution", "'India' country", "'WoS' datasource", "1L n_papers", "1L n_auth"
+    )
+
+    def counting(name, candidates):
+        candidates.append(name)  # the list is shared by the texts of one group
+        return str(len(candidates))
+
+    out = inst.resolve_names_with(wl, _canonical(spark), counting)
+    assert out.count() == 160_000
+    assert out.selectExpr("max(int(standardized_name))").first()[0] < 6_000
+
+
 def test_apply_standard_names_keeps_one_row_per_input_row(spark):
     rows = spark.createDataFrame(
         [("d1", "WoS", "A", "ETH Zurich, Zurich", "Switzerland"), ("d2", "Scopus", "B", "Lab", "Switzerland")],
