@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collabscope.llm import (
+    filter_audit,
     nearest,
     packing,
     pieces,
@@ -75,3 +76,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they give its text again."""
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source's documents, in every order of applying them."""
+    documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit_filters(documents, labels, filter_audit.text_conditions())
