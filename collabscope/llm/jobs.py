@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from collabscope.llm import (
     filter_audit,
+    hard_negatives,
     nearest,
     packing,
     pieces,
@@ -82,3 +83,13 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source's documents, in every order of applying them."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return filter_audit.audit_filters(documents, labels, filter_audit.text_conditions())
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector id.
+
+    Labels are noisy: every seventh id counts under the next of the ten labels.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
