@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from collabscope.llm import (
     filter_audit,
     hard_negatives,
+    language_model,
     nearest,
     packing,
     pieces,
@@ -93,3 +94,9 @@ def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is held out from learning."""
+    scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), id_bucket("doc_id", 5) != 1)
+    return scores.select("doc_id", (id_bucket("doc_id", 5) == 1).alias("held_out"), *scores.columns[1:])
