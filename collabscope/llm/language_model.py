@@ -117,11 +117,12 @@ class Corpus:
             return np.ones(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
         at = np.minimum(np.searchsorted(known[:, 0], contexts), len(known) - 1)
         count = np.where(known[at, 0] == contexts, known[at, 1], 0).astype(np.int64)
-        return -(-count // FREQUENT) + (count == 0), count
+        return np.clip(-(-count // FREQUENT), 1, self.slices), count
 
     def slice_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         share = words % self.spread(contexts)[0].astype(np.uint64)
-        return (_mixed(contexts, share) % np.uint64(self.slices)).astype(np.int32)
+        slices = np.uint64(self.slices)
+        return ((_mixed(contexts, 0) % slices + share) % slices).astype(np.int32)
 
 
 def corpus_totals(documents: DataFrame) -> Corpus:
