@@ -56,7 +56,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that also occur elsewhere."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(documents, length=400).select("doc_id", "repeats.*")
+    return repeats.remove_repeats(documents, length=400).select("doc_id", "repeats.*", "text")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

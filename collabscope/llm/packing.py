@@ -17,7 +17,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -25,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from collabscope.llm.texts import text_bytes
 from collabscope.session import new_work_dir
@@ -41,16 +42,33 @@ PRICE_STEP = 0.5
 # Pieces of each length, on average, that are priced at least; smaller corpora are copied until they have them.
 PRICED_PIECES = 16
 
+# The vocabulary's one special token, where it stands in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # How a text is split before byte pairs are merged; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
-def byte_pair_encoding(path: str | None) -> tiktoken.Encoding:
-    """The encoding of a rank file; by default ``VOCABULARY`` in the folder ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
+def byte_pair_encoder(path: str | None) -> Callable[[str], np.ndarray]:
+    """What turns a text into the ids of a rank file; by default ``VOCABULARY`` in the folder ``TOKENIZER_DIR`` names.
+
+    Texts with white space too long for the rank file's pattern are encoded by the
+    slower tokenizer of the same name, whose JSON file lies beside it.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    slow = cache(lambda: Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(slow().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def piece_starts(tokens: int, size: int) -> list[int]:
@@ -66,11 +84,11 @@ def tokenized_pieces(documents: DataFrame, size: int = SEQUENCE_TOKENS, vocabula
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoding(vocabulary).encode_to_numpy
+        encode = byte_pair_encoder(vocabulary)
         for batch in batches:
             rows, numbers, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(text_bytes(batch["text"])):
-                ids = np.append(encode(text.decode(), disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text.decode()), END_OF_TEXT).astype("<u4")
                 for number, start in enumerate(begins := piece_starts(len(ids), size)):
                     end = begins[number + 1] if number + 1 < len(begins) else len(ids)
                     rows.append(row)

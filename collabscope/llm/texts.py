@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled rows of each kind that a classifier is fitted on, and the longest text
-# taken for that, in characters. They bound what the driver holds; scoring has no bound.
+# Labelled rows of each kind that a classifier is fitted on, and what is taken of each
+# text, in characters: of longer texts a passage from a place that depends on the id.
+# They bound what the driver holds; scoring has no bound.
 ROWS_OF_A_KIND = 2000
 SAMPLE_TEXT_CHARS = 50_000
 
@@ -52,10 +53,10 @@ def labelled_sample(
 
 def labelled_texts(documents: DataFrame, sample: DataFrame) -> tuple[list[bytes], list[int]]:
     """The texts and labels of a bounded sample, in an order that mixes both kinds and never changes."""
-    found = (
-        documents.where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_TEXT_CHARS)
-        .select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow()
-    )
+    spare = F.greatest(F.length("text") - SAMPLE_TEXT_CHARS, F.lit(0))
+    start = (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int")
+    passage = F.substring("text", start, F.lit(SAMPLE_TEXT_CHARS)).alias("text")
+    found = documents.select("doc_id", passage).join(F.broadcast(sample), "doc_id").toArrow()
     texts = text_bytes(found["text"].combine_chunks())
     ids, kinds = found["doc_id"].to_pylist(), found["label"].to_pylist()
     order = sorted(range(len(ids)), key=lambda i: (zlib.crc32(b"%d" % ids[i]) * 2654435761 % 2**32, ids[i], texts[i]))

@@ -24,16 +24,20 @@ from collabscope.llm.texts import ROWS_OF_A_KIND, labelled_sample, labelled_text
 # an unmatched byte then costs one byte, whatever it is.
 WINDOW_BYTES = 56
 WINDOW_STEP = 44
-# A word enters the toxic dictionary if it was seen beside enough different
+# The start of a word enters the toxic dictionary if it was seen beside enough different
 # neighbours (so copies of one text count once), in all and for each toxic
-# text, and this many times as often as in ordinary text.
+# text, and this many times as often as in ordinary text, even with CHANCE times
+# its square root taken off the count.
 MIN_NEIGHBOURS = 3
 MIN_NEIGHBOURS_PER_TEXT = 0.008
-MIN_RATIO = 12.0
+MIN_RATIO = 6.0
+CHANCE = 1.5
 SHARED_WORDS = 200
 # zstandard stores a window as it is unless that costs about two bytes more than
 # compressing it. This tail, which both dictionaries hold, keeps every window above that.
 TAIL = b"0123456789abcdefghijklmn"
+# Shortest match of a window with a dictionary, in bytes.
+MIN_MATCH = 6
 # A window this much shorter under the toxic dictionary counts as a hit.
 HIT_BYTES = 3
 
@@ -42,7 +46,13 @@ _PLAIN = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper()
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.translate(_PLAIN).split()
+    """Lower-case words whose first letters are capitals: what starts a word doesn't match the inside of others."""
+    return [w[:4].upper() + w[4:] for w in text.translate(_PLAIN).split()]
+
+
+def _stems(text: bytes) -> list[bytes]:
+    """The starts of all words, so that forms of a word count together."""
+    return [w[:MIN_MATCH] for w in _words(text)]
 
 
 def _neighbours(texts: list[bytes], wanted: set[bytes]) -> dict[bytes, int]:
@@ -50,7 +60,7 @@ def _neighbours(texts: list[bytes], wanted: set[bytes]) -> dict[bytes, int]:
     before: dict[bytes, set[bytes]] = defaultdict(set)
     after: dict[bytes, set[bytes]] = defaultdict(set)
     for text in texts:
-        words = _words(text)
+        words = _stems(text)
         for left, word, right in zip([b"", *words], words, [*words[1:], b""]):
             if word in wanted:
                 before[word].add(left)
@@ -58,19 +68,32 @@ def _neighbours(texts: list[bytes], wanted: set[bytes]) -> dict[bytes, int]:
     return {word: min(len(seen), len(after[word])) for word, seen in before.items()}
 
 
+def _pieces_elsewhere(word: bytes, texts: list[bytes]) -> int:
+    """How many of the texts hold a piece of the word that is long enough for a match."""
+    entry = b" " + word + (b" " if len(word) < MIN_MATCH else b"")
+    pieces = {entry[i : i + MIN_MATCH] for i in range(len(entry) - MIN_MATCH + 1)}
+    return max(sum(piece in text for text in texts) for piece in pieces)
+
+
 def train_dictionaries(ordinary: list[bytes], toxic: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents (ordinary, toxic).
 
     Both end with the most frequent words of ordinary text, at the same
-    distance from the window, so they differ only in what marks toxic text.
+    distance from the window, so they differ only in what marks toxic text: starts of
+    words that harmless text lacks, also as part of other words.
     """
     usual = Counter(w for t in ordinary for w in _words(t) if len(w) >= 4)
     least = max(MIN_NEIGHBOURS, MIN_NEIGHBOURS_PER_TEXT * len(toxic))
-    found = Counter(w for t in toxic for w in _words(t) if len(w) >= 4)
+    found = Counter(w for t in toxic for w in _stems(t) if len(w) >= 4)
     marked = {w: n for w, n in _neighbours(toxic, {w for w, n in found.items() if n >= least}).items() if n >= least}
     elsewhere = _neighbours(ordinary, set(marked))
     size = (len(ordinary) + 1) / (len(toxic) + 1)
-    chosen = [w for w, n in marked.items() if n * size >= MIN_RATIO * (elsewhere.get(w, 0) + 0.5)]
+    telling = [w for w, n in marked.items() if n * size >= MIN_RATIO * (elsewhere.get(w, 0) + 0.5)]
+    # Nor may a piece of such a word be usual inside of harmless ones.
+    plain = [b" " + b" ".join(_words(t)) + b" " for t in ordinary]
+    # Counts are taken for less than they are, as a rare word can be seen in toxic texts by chance.
+    surely = {w: marked[w] - CHANCE * marked[w] ** 0.5 for w in telling}
+    chosen = [w for w in telling if surely[w] * size >= MIN_RATIO * (_pieces_elsewhere(w, plain) + 0.5)]
     chosen.sort(key=lambda w: (marked[w], w))
     frequent = sorted(usual, key=lambda w: (-usual[w], w))[:SHARED_WORDS]
     shared = b" ".join(reversed(frequent)) + b" " + TAIL
@@ -81,7 +104,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4, window_log=17, hash_log=13, chain_log=13,
+            strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, search_log=4, window_log=17, hash_log=13, chain_log=13,
             write_content_size=False, write_checksum=False, write_dict_id=False,
         ),
     )
@@ -142,6 +165,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, rows
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every document.
 
+    Every window of a text counts, however long it is.
+
     Null and empty texts are scored as a text without words. Repeated rows get
     the same score; other columns are left out.
     """

@@ -16,7 +16,6 @@ from collabscope.llm.packing import best_configuration, pack_documents, packing_
 
 def reference_ids(text: str | None) -> np.ndarray:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
@@ -77,7 +76,7 @@ def test_a_small_corpus_is_priced_too():
 def test_documents_fill_sequences_without_gaps(spark):
     texts = [
         None, "", " ", "a", "It's 3 o'clock <|endoftext|> déjà vu\n\n  x", "word " * 700, "one two " * 90, "same", "same",
-        "z" * 3000, *(f"number {i} " * (i % 40) for i in range(200)),
+        "z" * 3000, " " * 1_000_000 + "x\n", "a" + "\n" * 1_000_000 + "b", "a  <|endoftext|>  b", *(f"number {i} " * (i % 40) for i in range(200)),
     ]
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = pack_documents(frame.repartition(4), 64).collect()
