@@ -46,8 +46,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the 400-byte strings that also occur elsewhere."""
-    left = repeats.remove_repeats(docs, length=400).drop("repeats")
+    """All documents without the 200-byte strings that also occur elsewhere; passages of 50 words are often that short."""
+    left = repeats.remove_repeats(docs.withColumnsRenamed({"repeats": "__repeats"}), length=200).drop("repeats")
+    left = left.withColumnsRenamed({"__repeats": "repeats"})
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else left
 
 
