@@ -14,6 +14,10 @@ from collabscope.operators import records as rec
 from collabscope.sources.tables import small_lookup
 
 
+# The WoS category of journals that publish in all fields.
+MULTIDISCIPLINARY = "Multidisciplinary Sciences"
+
+
 def in_wos(papers: DataFrame) -> DataFrame:
     """Papers present in the WoS export (``WoS`` or ``Both``)."""
     return papers.filter(F.col("datasource").isin(rec.WOS, rec.BOTH))
@@ -89,7 +93,7 @@ def taxonomy_summary(papers: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def multidisciplinary_journals(papers: DataFrame, category: str = "Multidisciplinary Sciences") -> DataFrame:
+def multidisciplinary_journals(papers: DataFrame, category: str = MULTIDISCIPLINARY) -> DataFrame:
     """Title-cased journals of papers whose WoS category is exactly ``category``, and their share.
 
     One aggregation counts the matching papers per journal and all other

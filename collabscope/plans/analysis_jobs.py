@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collabscope.operators import disciplines
 from collabscope.operators import institutions as inst
 from collabscope.operators import records as rec
 from collabscope.operators import trends as tr
 from collabscope.plans.corpus import Corpus
+from collabscope.session import new_work_dir
+from collabscope.sources.sinks import write_stage
 
 
 def classify_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +53,40 @@ def multidisciplinary_journals(spark: SparkSession, tables_dir: str) -> DataFram
     return tr.multidisciplinary_journals(Corpus(spark, tables_dir).analysed(with_ids=False))
 
 
+def _predicted_categories(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Categories of papers in multidisciplinary journals, and the accuracy report, both written as tables."""
+    c = Corpus(spark, tables_dir)
+    folder = out_dir or new_work_dir(spark, "categories")
+    papers = write_stage(tr.in_wos(c.analysed()).select(
+        "pub_num", "datasource", "wos_research_areas", (F.col("w.wos_categories") == tr.MULTIDISCIPLINARY).alias("asked"),
+        disciplines.text_features("w.author_keywords", "w.abstract").alias("words"),
+    ), f"{folder}/papers")
+    areas = tr.classify_areas(papers, c.table("research_areas")).where("broad_category IS NOT NULL")
+    single = areas.groupBy("pub_num").agg(F.min("broad_category").alias("category"), F.max("broad_category").alias("last"))
+    others = papers.where("NOT coalesce(asked, false)").join(single.where("category = last"), "pub_num")
+    both = others.select("pub_num", "words", "category").unionAll(papers.where("asked").select("pub_num", "words", F.lit(None)))
+    predicted, accuracy = disciplines.predict_categories(both, folder)
+    report = spark.createDataFrame(
+        [(accuracy.n_papers, accuracy.share_right, accuracy.share_most_frequent)],
+        "n_papers long, share_right double, share_most_frequent double",
+    )
+    return write_stage(predicted, f"{folder}/predicted"), write_stage(report, f"{folder}/accuracy")
+
+
+def classify_multidisciplinary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A broad category for each paper of a multidisciplinary journal, learnt from the texts of other papers.
+
+    ``out_dir`` also gets the table ``accuracy``: the share of right answers on papers
+    held out of learning, beside that of always answering the most frequent category.
+    """
+    return _predicted_categories(spark, tables_dir, out_dir)[0]
+
+
+def category_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often categories learnt from texts are right on held-out papers, beside the most frequent category."""
+    return _predicted_categories(spark, tables_dir, out_dir)[1]
+
+
 def keyword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned keyword occurrences of analysed papers in the early and late periods."""
     return tr.keyword_tokens(Corpus(spark, tables_dir).analysed())
