@@ -22,10 +22,11 @@ def test_import_plan_has_no_python_and_no_cross_product(spark, small_dir):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_search_broadcasts_the_saved_searches(spark, small_dir):
-    plan = _plan(search_jobs.search_by_criteria(spark, small_dir))
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" in plan
+def test_searches_are_looked_up_by_their_words(spark, small_dir):
+    for job in (search_jobs.search_by_criteria, search_jobs.free_text_search):
+        plan = _plan(job(spark, small_dir))
+        assert "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_year_filter_prunes_the_merged_stage(spark, small_dir, scratch):

@@ -5,6 +5,8 @@ Titles, names and searches here are made up for the tests.
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -111,9 +113,9 @@ CRIT = [
 ]
 
 
-def _papers(spark):
+def _papers(spark, rows=PAPERS):
     df = spark.createDataFrame(
-        PAPERS,
+        rows,
         "pub_num long, year int, doi string, article_title string, affiliations string, w_afn string, "
         "w_abstract string, s_abstract string, wos_categories string",
     )
@@ -128,9 +130,9 @@ def _papers(spark):
     )
 
 
-def _criteria(spark):
+def _criteria(spark, rows=CRIT):
     return spark.createDataFrame(
-        CRIT,
+        rows,
         "query_id long, title string, authors string, abstract string, affiliations array<string>, doi string, "
         "wos_categories string, year_from int, year_to int",
     )
@@ -176,10 +178,17 @@ def test_batch_search_against_brute_force(spark):
     assert (3, 3) in got  # a search with every criterion skipped matches every paper
 
 
-def test_batch_search_in_chunks_gives_the_same_hits(spark):
-    one = sorted(tuple(r) for r in se.batch_search(_papers(spark), _criteria(spark)).collect())
-    chunked = sorted(tuple(r) for r in se.batch_search(_papers(spark), _criteria(spark), limit=2).collect())
-    assert one == chunked
+def test_many_searches_against_brute_force(spark):
+    """Parts of words, terms over several words, short terms and spaces in them."""
+    rng = random.Random(8)
+    texts = [p[3] for p in PAPERS if p[3]] + ["Glacial  melting", "the solar glacier", "ab"]
+    papers = [(i, 2000 + i % 9, f"10.{i}/x", rng.choice(texts) + " " + rng.choice(texts), None, "Rao, V", None, None, "E") for i in range(60)]
+    cuts = [(rng.choice(papers)[3], rng.randrange(12), rng.randrange(1, 14)) for _ in range(80)]
+    crit = [(i, t[a : a + n], None, None, None, None, None, None, None) for i, (t, a, n) in enumerate(cuts)]
+    crit += [(90, "glacier", "rao", None, None, "10.", None, 2003, None), (91, "nowhere", "rao", None, None, None, None, None, None)]
+    got = sorted(tuple(r) for r in se.batch_search(_papers(spark, papers), _criteria(spark, crit)).collect())
+    assert got == sorted((c[0], p[0]) for c in crit for p in papers if _brute(p, c))
+    assert len(got) > 500
 
 
 @settings(max_examples=3, deadline=None)
