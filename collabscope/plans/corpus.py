@@ -110,14 +110,19 @@ class Corpus:
 
     # ------------------------------------------------------------ merge
 
-    @cached_property
-    def paper_ids(self) -> DataFrame:
-        """``doi`` and ``pub_num`` (1, 2, ... in DOI order) of every merged paper; only these are checkpointed."""
+    @property
+    def paper_dois(self) -> DataFrame:
+        """The DOI of every merged paper, whatever its year."""
         dois = [
             rec.doi_key(rec.in_scope(df, text, self.pair).select("doi"))
             for df, text in ((self.wos_harmonized, "addresses_w"), (self.scopus_harmonized, "affiliations"))
         ]
-        return rec.assign_ids(dois[0].unionAll(dois[1]).distinct(), "doi", "pub_num")
+        return dois[0].unionAll(dois[1]).distinct()
+
+    @cached_property
+    def paper_ids(self) -> DataFrame:
+        """``doi`` and ``pub_num`` (1, 2, ... in DOI order) of every merged paper; only these are checkpointed."""
+        return rec.assign_ids(self.paper_dois, "doi", "pub_num")
 
     def merged_all(self, with_stats: bool = False, with_ids: bool = True) -> DataFrame:
         """Merged winners before the year cut, optionally with per-paper statistics.

@@ -11,8 +11,8 @@ from collabscope.sources.feather import scan_feather, write_feather
 
 
 def published_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged papers with the columns of ``merged_records``, in order of their ids."""
-    return Corpus(spark, tables_dir).merged().select(*MERGED_COLUMNS).orderBy("pub_num")
+    """The merged papers with the columns of ``merged_records`` by name, in order of their ids."""
+    return Corpus(spark, tables_dir).merged().select(*sorted(MERGED_COLUMNS)).orderBy("pub_num")
 
 
 def publish_papers_feather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

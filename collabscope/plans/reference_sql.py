@@ -896,10 +896,12 @@ PARSED_FREE_TEXT_CTE = """
 ),
 ops AS (
   SELECT query_id, blank, year,
-    CASE WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN '>='
+    CASE WHEN year IS NULL THEN NULL
+         WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN '>='
          WHEN regexp_matches(rest, '(?i)\\bbefore\\b') THEN '<='
-         WHEN year IS NOT NULL THEN '=' END AS year_op,
-    CASE WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN regexp_replace(rest, '(?i)\\bafter\\b', ' ', 'g')
+         ELSE '=' END AS year_op,
+    CASE WHEN year IS NULL THEN rest
+         WHEN regexp_matches(rest, '(?i)\\bafter\\b') THEN regexp_replace(rest, '(?i)\\bafter\\b', ' ', 'g')
          WHEN regexp_matches(rest, '(?i)\\bbefore\\b') THEN regexp_replace(rest, '(?i)\\bbefore\\b', ' ', 'g')
          ELSE rest END AS rest,
     []::VARCHAR[] AS phrases, NULL::VARCHAR AS topic
@@ -931,26 +933,26 @@ inst4 AS (
 ),
 c0 AS (
   SELECT query_id, blank, year, year_op, phrases,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 2) ELSE topic END AS topic,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 1) ELSE rest END AS rest
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 2)) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\babout\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\babout\\b(.*)$', 1)) ELSE rest END AS rest
   FROM inst4
 ),
 c1 AS (
   SELECT query_id, blank, year, year_op, phrases,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 2) ELSE topic END AS topic,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 1) ELSE rest END AS rest
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 2)) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bregarding\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\bregarding\\b(.*)$', 1)) ELSE rest END AS rest
   FROM c0
 ),
 c2 AS (
   SELECT query_id, blank, year, year_op, phrases,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 2) ELSE topic END AS topic,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 1) ELSE rest END AS rest
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 2)) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\bon\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\bon\\b(.*)$', 1)) ELSE rest END AS rest
   FROM c1
 ),
 c3 AS (
   SELECT query_id, blank, year, year_op, phrases,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 2) ELSE topic END AS topic,
-    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 1) ELSE rest END AS rest
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 2)) ELSE topic END AS topic,
+    CASE WHEN regexp_matches(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$') THEN lower(regexp_extract(rest, '(?is)^(.*?)\\brelated\\s+to\\b(.*)$', 1)) ELSE rest END AS rest
   FROM c2
 ),
 parsed AS (

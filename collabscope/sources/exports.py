@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stands for a CR within a value while lines are told apart; no text may hold this code point.
+CR_IN_VALUE = "\ufdd0"
+
+
 def column_name(header: str) -> str:
     """A header as a column name: ``UT (Unique WOS ID)`` is ``ut_unique_wos_id``."""
     return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
@@ -27,17 +31,19 @@ def parse_export(text: str, columns: Sequence[str], sep: str = ",") -> list[list
     """The records of one file as lists of ``columns``.
 
     Quoted fields may hold separators, line breaks and doubled quotes. Columns the
-    file lacks, empty values and ``NA`` are null; blank lines are no records.
+    file lacks, empty values and ``NA`` are null; blank lines are no records. Lines end
+    in LF or CRLF; a CR elsewhere belongs to its value.
     """
     csv.field_size_limit(1 << 30)
-    rows = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter=sep)
+    text = re.sub("\r(?!\n)", CR_IN_VALUE, text.removeprefix("﻿"))
+    rows = csv.reader(io.StringIO(text, newline=""), delimiter=sep)
     names = [column_name(h) for h in next(rows, [])]
     places = [names.index(c) if c in names else None for c in columns]
     records = []
     for row in rows:
         if row:
             values = [row[i].strip(" \t") if i is not None and i < len(row) else "" for i in places]
-            records.append([None if v in ("", "NA") else v for v in values])
+            records.append([None if v in ("", "NA") else v.replace(CR_IN_VALUE, "\r") for v in values])
     return records
 
 

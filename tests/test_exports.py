@@ -62,5 +62,6 @@ def test_odd_files():
     columns = ["doi", "times_cited_all_databases", "title"]
     text = '\ufefftitle,"Times Cited, All Databases",Other\r\n" a\\\r\nb ""c"" ",NA,x\r\n\r\nshort\r\n'
     assert parse_export(text, columns) == [[None, None, 'a\\\r\nb "c"'], [None, None, "short"]]
+    assert parse_export("doi,title\na\rb,\"c\rd\"\r\n", columns) == [["a\rb", None, "c\rd"]]
     assert parse_export("", columns) == parse_export("DOI,Title\n", columns) == []
     assert parse_export("DOI\n" + "x" * 200_000, columns) == [["x" * 200_000, None, None]]

@@ -125,6 +125,9 @@ def test_work_author_stats_and_filters(spark):
     assert stats["w2"] == (0,) * 7 and stats["w3"] == (0,) * 7
     kept = [r["id"] for r in wk.filter_works(works, ["IN", "CH"], dt.date(2000, 1, 1), dt.date(2024, 12, 31)).collect()]
     assert kept == ["w1"]
+    listed_twice = [("a1", "A", [("e", "ETH", "CH")]), ("a1", "A", [("i", "IISc", "IN")]), ("a2", "B", [("e", "ETH", "CH")])]
+    twice = wk.work_author_stats(_works(spark, [_work("w4", T0, 2020, 1, listed_twice, None)])).first()
+    assert tuple(twice)[1:] == (2, 2, 1, 1, 1, 0, 1)
     flat = wk.flatten_work_affiliations(works)
     assert flat.count() == 2 + 2 + 2 + 1 + 1
     assert flat.filter(F.col("author_id") == "a4").first()["institution_id"] is None

@@ -79,18 +79,21 @@ def test_parse_free_text(spark):
             (5, None),
             (6, "Mehta related to solar cells"),
             (7, "Onsite Rao"),
+            (8, "after climate Glacier"),
         ],
         "query_id long, text string",
     )
     got = {r["query_id"]: tuple(r)[1:] for r in se.parse_free_text(reqs).collect()}
-    assert got[1] == (2015, ">=", None, "glacier melt", "papers by Sharma")
+    assert got[1] == (2015, ">=", None, "glacier melt", "papers by sharma")
     assert got[2] == (2010, "<=", ["University of Bern", "Delhi Institute"], "monsoon", "and")
     assert got[3] == (2019, "=", None, None, "Kumar")
     assert got[4] == (None, None, None, None, None)
     assert got[5] == (None, None, None, None, None)
-    assert got[6] == (None, None, None, "solar cells", "Mehta")
+    assert got[6] == (None, None, None, "solar cells", "mehta")
     # "on" is a whole word only
     assert got[7] == (None, None, None, None, "Onsite Rao")
+    # Without a year "after" is an ordinary word.
+    assert got[8] == (None, None, None, None, "after climate Glacier")
 
 
 PAPERS = [
@@ -239,4 +242,4 @@ def test_single_search_agrees_with_batch_search(spark):
 def test_free_text_words_may_have_any_letters(spark):
     requests = spark.createDataFrame([(1, "Müller University of Zürich"), (2, "École University about Öl")], "query_id long, text string")
     got = {r["query_id"]: tuple(r)[3:] for r in se.parse_free_text(requests).collect()}
-    assert got == {1: (["University of Zürich"], None, "Müller"), 2: (["École University"], "Öl", None)}
+    assert got == {1: (["University of Zürich"], None, "Müller"), 2: (["École University"], "öl", None)}
