@@ -5,14 +5,15 @@ canonical name of the row's own country:
 
 * ``matched`` (score 1.0) when the lower-cased text contains a canonical name and
   none of the others it contains is as long.
-* ``guess`` when the candidate whose distinctive words are best covered by
-  the text's words (after expanding common WoS abbreviations) covers at
-  least half of them; the score is below 1.
+* ``guess`` when the text's words (after expanding common WoS abbreviations) cover
+  at least half of a name, and of no other name more; the score is below 1. Words
+  that few names share weigh more, and longer ones may have one letter wrong.
 * ``none`` otherwise, with a null name.
 
-Candidates are found by equi-joins: a text can only contain a name if it holds the
-name's rarest three letters, and a name can only be guessed from words that few
-names share or that are its rarest. The canonical list may have any size.
+Candidates are found by joins on words. Names that a text contains are found through
+one of their words. Names to guess are filed under their heaviest words only: as many
+as it takes that a text with none of them can't cover half of the name. The canonical
+list may have any size.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from collabscope import config
+from collabscope.operators.containment import file_terms, term_words, text_words
 from collabscope.sources.tables import small_lookup
 
 # Abbreviations used in WoS address text, expanded before words are compared.
@@ -86,43 +88,79 @@ def distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([None if t is None else sorted(set(words(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
-# Words that this many names of a country share (such as "university") don't tell them apart,
-# unless a name has no rarer one.
-COMMON_WORD = 3
-
-
-def _grams(text: Column, size: int) -> Column:
-    """The different strings of ``size`` letters in a text; a shorter text is its own."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+# Words of this many letters or more may have one letter wrong.
+SLIP_LETTERS = 5
 
 
 def contained_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """``held`` per (institution, country): the names its text contains as ``(length, name)``, longest first."""
-    low = F.lower("name")
-    grams = names.select("country", "name", F.explode(_grams(low, 3)).alias("gram"))
-    rarity = grams.groupBy("country", "gram").agg(F.count(F.lit(1)).alias("n"))
-    keys = grams.join(rarity, ["country", "gram"]).groupBy("country", "name").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram"))
-    text = F.lower("institution")
-    looked = texts.select("*", F.explode(F.array_distinct(F.concat(*[_grams(text, n) for n in (1, 2, 3)]))).alias("gram"))
-    found = looked.join(keys, ["country", "gram"]).where(F.contains(text, low))
-    entry = F.struct((-F.length("name")).alias("size"), "name")
-    return found.groupBy("institution", "country").agg(F.array_sort(F.collect_set(entry)).alias("held"))
-
-
-def covered_names(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """``best`` per (institution, country): the name whose words the text covers best, as ``(-cover, -shared, name)``."""
-    worded = names.select("country", "name", distinct_words("name").alias("name_words"))
-    by_word = worded.select("*", F.explode("name_words").alias("word"))
-    shares = by_word.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
-    rarest = F.min("n").over(Window.partitionBy("country", "name"))
-    by_word = by_word.join(shares, ["country", "word"]).withColumn("rarest", rarest)
-    by_word = by_word.where((F.col("n") < COMMON_WORD) | (F.col("n") == F.col("rarest"))).drop("n", "rarest")
+    text, low = F.lower("institution"), F.lower("id.name")
+    looked = texts.select("*", F.explode(text_words(text)).alias("word"))
+    filed = file_terms(names.select(F.struct("country", "name").alias("id"), term_words(F.lower("name")).alias("words")), looked)
+    found = looked.join(filed, "word").where(F.col("country") == F.col("id.country"))
+    entry = F.struct((-F.length("id.name")).alias("size"), F.col("id.name").alias("name"))
+    held = F.array_sort(F.collect_set(entry)).alias("held")
+    return found.where(F.contains(text, low)).groupBy("institution", "country").agg(held)
+
+
+def _spellings(word: str) -> Column:
+    """A word and, if it is long, the word without each of its letters. Words with one letter wrong share one of these."""
+    places = F.sequence(F.lit(1), F.length(word))
+    shorter = F.transform(places, lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    return F.array_distinct(F.when(F.length(word) >= SLIP_LETTERS, F.concat(F.array(word), shorter)).otherwise(F.array(word)))
+
+
+def _alike(one: Column, other: Column) -> Column:
+    """1 for equal words, 0.9 for long ones with one letter wrong, else 0."""
+    slip = (F.length(one) >= SLIP_LETTERS) & (F.length(other) >= SLIP_LETTERS) & (F.levenshtein(one, other) == 1)
+    return F.when(one == other, 1.0).when(slip, 0.9).otherwise(0.0)
+
+
+def filed_names(names: DataFrame, threshold: float) -> DataFrame:
+    """``country``, ``name``, ``weights`` (word, weight) and ``word``: the heaviest words of each name.
+
+    The words left out weigh less than ``threshold`` of the name together.
+    """
+    words = names.select("country", "name", F.explode(distinct_words("name")).alias("word"))
+    shares = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("n"))
+    sizes = names.groupBy("country").agg(F.count(F.lit(1)).alias("size"))
+    weighed = words.join(shares, ["country", "word"]).join(sizes, "country").withColumn("weight", F.log1p(F.col("size") / F.col("n")))
+    name = Window.partitionBy("country", "name")
+    lighter = F.sum("weight").over(name.orderBy("weight", "word").rowsBetween(Window.unboundedPreceding, 0))
+    weights = F.collect_list(F.struct("word", "weight")).over(name)
+    filed = weighed.select("country", "name", "word", weights.alias("weights"), lighter.alias("lighter"), F.sum("weight").over(name).alias("whole"))
+    # A little is taken off, as sums in another order may differ in the last digit.
+    return filed.where(F.col("lighter") >= threshold * F.col("whole") - 1e-9).drop("lighter", "whole")
+
+
+def covered_names(texts: DataFrame, names: DataFrame, threshold: float = config.GUESS_THRESHOLD) -> DataFrame:
+    """``best`` per (institution, country): the name that the text's words cover best, as ``(-cover, -matched, name)``.
+
+    Names of which less than ``threshold`` is covered may be missing.
+    """
+    filed = filed_names(names, threshold)
     read = texts.select("*", distinct_words("institution").alias("words"))
-    pairs = read.select("*", F.explode("words").alias("word")).join(by_word, ["country", "word"])
-    shared = F.size(F.array_intersect("words", "name_words"))
-    entry = F.struct((-shared / F.size("name_words")).alias("cover"), (-shared).alias("shared"), "name")
-    return pairs.groupBy("institution", "country").agg(F.min(entry).alias("best"))
+    looked = read.select("*", F.explode("words").alias("seen"))
+    # Spellings are compared once for each different word, not in every text.
+    seen = looked.select("country", "seen").distinct().withColumn("spelling", F.explode(_spellings("seen")))
+    known = filed.select("country", "word").distinct().withColumn("spelling", F.explode(_spellings("word")))
+    meant = seen.join(known, ["country", "spelling"]).where(_alike(F.col("seen"), F.col("word")) > 0)
+    meant = meant.select("country", "seen", "word").distinct()
+    pairs = looked.drop("words").join(meant, ["country", "seen"]).join(filed.select("country", "word", "name"), ["country", "word"])
+    pairs = pairs.select("institution", "country", "name").distinct()
+    whole = pairs.join(read, ["institution", "country"]).join(
+        filed.select("country", "name", "weights").dropDuplicates(["country", "name"]), ["country", "name"]
+    )
+
+    def total(weight) -> Column:
+        return F.aggregate(F.transform("weights", weight), F.lit(0.0), lambda a, b: a + b)
+
+    best = F.transform("weights", lambda w: F.array_max(F.transform("words", lambda seen: _alike(seen, w["word"]))))
+    scored = whole.withColumn("alike", best)
+    covered = F.aggregate(F.zip_with("weights", "alike", lambda w, a: w["weight"] * a), F.lit(0.0), lambda a, b: a + b)
+    matched = F.size(F.filter("alike", lambda a: a > 0))
+    entry = F.struct((-F.round(covered / total(lambda w: w["weight"]), 9)).alias("cover"), (-matched).alias("matched"), "name")
+    return scored.groupBy("institution", "country").agg(F.min(entry).alias("best"))
 
 
 def standardize_institutions(
@@ -137,7 +175,7 @@ def standardize_institutions(
     names = canonical.select("country", F.col("canonical_name").alias("name")).where("name != ''").distinct()
     keys = ["institution", "country"]
     rows = worklist.select("institution", "country", "datasource", "n_papers", "n_auth")
-    rows = rows.join(contained_names(texts, names), keys, "left").join(covered_names(texts, names), keys, "left")
+    rows = rows.join(contained_names(texts, names), keys, "left").join(covered_names(texts, names, guess_threshold), keys, "left")
     longest, second = F.get("held", 0), F.get("held", 1)
     matched = longest.isNotNull() & (second.isNull() | (longest["size"] < second["size"]))
     cover = F.when(longest.isNotNull(), 1.0).otherwise(F.coalesce(-F.col("best.cover"), F.lit(0.0)))

@@ -5,6 +5,8 @@ Institution names here are made up for the tests.
 
 from __future__ import annotations
 
+import random
+
 from collabscope.operators import institutions as inst
 
 CANONICAL = [
@@ -87,6 +89,30 @@ def test_names_made_of_words_that_many_share_can_be_guessed(spark):
     assert (row["standardized_name"], row["status"]) == ("University of Delhi", "guess")
 
 
+def test_misspelt_names_are_guessed(spark):
+    texts = {"Dept Phys, Univ Dehli, India": None, "Univ Delhy, India": "University of Delhi", "Indian Insttute of Scence": "Indian Institute of Science",
+             "Univ, India": None, "Delhi": "University of Delhi"}
+    wl = spark.createDataFrame([(t, "India", "WoS", 1, 1) for t in texts], WL_SCHEMA)
+    canonical = _canonical(spark).unionAll(spark.createDataFrame([("India", f"University of Town{i}") for i in range(9)]))
+    got = {r["institution"]: (r["standardized_name"], r["status"]) for r in inst.standardize_institutions(wl, canonical).collect()}
+    assert got == {text: (name, "guess" if name else "none") for text, name in texts.items()}
+
+
+def test_guesses_equal_those_among_all_names(spark):
+    """The heaviest words find every name that is at least half covered."""
+    rng = random.Random(7)
+    pool = [f"{a}{b}" for a in ("north", "south", "lake", "hill") for b in ("field", "ton", "berg", "stad")] + ["university", "institute"] * 4
+    names = sorted({" ".join(rng.sample(pool, rng.randrange(1, 5))) for _ in range(60)})
+    texts = sorted({", ".join(rng.sample(pool, rng.randrange(1, 6))) for _ in range(80)})
+    canonical = spark.createDataFrame([("India", n) for n in names], "country string, name string")
+    wl = spark.createDataFrame([(t, "India") for t in texts], "institution string, country string")
+    few = {r["institution"]: r["best"] for r in inst.covered_names(wl, canonical, 0.5).collect()}
+    every = {r["institution"]: r["best"] for r in inst.covered_names(wl, canonical, 0.0).collect()}
+    sure = {text: best for text, best in every.items() if best["cover"] <= -0.5}
+    assert len(sure) > 40 and sure == {text: few.get(text) for text in sure}
+    assert inst.filed_names(canonical, 0.5).count() < 0.8 * inst.filed_names(canonical, 0.0).count()
+
+
 def test_resolver_groups_stay_small_in_a_large_country(spark):
     wl = spark.range(160_000).selectExpr(
         "concat('Lab ', id) institution", "'India' country", "'WoS' datasource", "1L n_papers", "1L n_auth"
