@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from collabscope import config
 from collabscope.operators.containment import file_terms, term_words, text_words
+from collabscope.operators.skew import join_lookup
 from collabscope.sources.tables import small_lookup
 
 # Abbreviations used in WoS address text, expanded before words are compared.
@@ -238,11 +239,11 @@ def apply_standard_names(authorships: DataFrame, names: DataFrame) -> DataFrame:
     """Add the stored standard name by datasource, institution and country (exact match).
 
     The earlier run may list one key more than once; one of its rows is used,
-    so every authorship row comes out exactly once.
+    so every authorship row comes out exactly once. An institution may hold a large
+    share of all rows.
     """
     keys = ["datasource", "institution", "country"]
-    lookup = names.select(*keys, "standardized_name").dropDuplicates(keys)
-    return authorships.join(lookup, keys, "left")
+    return join_lookup(authorships, names.select(*keys, "standardized_name").dropDuplicates(keys), keys)
 
 
 def group_institutions(df: DataFrame, groups: DataFrame, name_col: str = "standardized_name") -> DataFrame:

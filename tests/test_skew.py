@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from collabscope.operators import records as rec
 from collabscope.operators import search as se
+from collabscope.operators import skew
 from collabscope.sources.sinks import read_csv_export
 
 WOS_SCHEMA = "doi string, times_cited string, orcids string, page_count string, author_keywords string, article_title string"
@@ -42,3 +43,16 @@ def test_large_search_is_written_in_ordered_parts(spark, scratch):
         part = read_csv_export(spark, path).select(F.col("pub_num").cast("long")).collect()
         ids += [r[0] for r in part]
     assert ids == list(range(1, 251))
+
+
+def test_an_institution_with_half_of_all_rows_is_dealt_to_many_tasks(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 'ETH', concat('i', id)) institution", "if(id % 7 = 0, null, 'CH') country")
+    names = rows.select("institution", "country").distinct().withColumn("name", F.concat("institution", F.lit("!")))
+    keys = ["institution", "country"]
+    dealt, copied = skew.deal_heavy_keys(rows, names, keys, tasks=16)
+    sizes = dealt.where("institution = 'ETH' AND country = 'CH'").groupBy("__part").count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 1500
+    assert copied.count() < names.count() + 40
+    want = sorted(map(tuple, rows.join(names, keys, "left").collect()), key=str)
+    for limit in (0, 10**6):
+        assert sorted(map(tuple, skew.join_lookup(rows, names, keys, limit).collect()), key=str) == want
