@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collabscope import config
@@ -79,6 +79,35 @@ def multi_category_papers(areas: DataFrame) -> DataFrame:
     )
 
 
+def issn_keys(issn: str) -> Column:
+    """The sorted ISSNs of a text, in upper case without hyphens and white space; none for null."""
+    cleaned = F.transform(F.split(issn, "[;,]"), lambda i: F.upper(F.regexp_replace(i, r"(?U)[\s-]+", "")))
+    return F.array_sort(F.array_distinct(F.array_remove(F.coalesce(cleaned, F.array().cast("array<string>")), "")))
+
+
+def journal_categories(papers: DataFrame, areas: DataFrame) -> DataFrame:
+    """Papers found only in Scopus with the broad categories of their journal's papers in WoS.
+
+    ``papers`` has ``pub_num``, ``year``, ``datasource``, ``issn_w`` and ``issn_s``;
+    ``areas`` is what ``classify_areas`` gives. A journal's categories are those of the
+    areas that more than half of its papers have. Papers are counted by their set of
+    ISSNs first, so journals meet journals, not papers papers.
+    """
+    wos = in_wos(papers).select("pub_num", issn_keys("issn_w").alias("held"))
+    sizes = wos.groupBy("held").agg(F.count(F.lit(1)).alias("n"))
+    area_sizes = wos.join(areas, "pub_num").groupBy("held", "research_area", "broad_category").agg(F.count(F.lit(1)).alias("n"))
+    asked = papers.where(F.col("datasource") == rec.SCOPUS).select("pub_num", "year", issn_keys("issn_s").alias("issns"))
+    journals = asked.select("issns").distinct().withColumn("issn", F.explode("issns"))
+    same = journals.join(sizes.select("held", F.explode("held").alias("issn")), "issn").select("issns", "held").distinct()
+    totals = same.join(sizes, "held").groupBy("issns").agg(F.sum("n").alias("n_journal_papers"))
+    usual = same.join(area_sizes, "held").groupBy("issns", "research_area", "broad_category").agg(F.sum("n").alias("n"))
+    usual = usual.join(totals, "issns").where((2 * F.col("n") > F.col("n_journal_papers")) & F.col("broad_category").isNotNull())
+    categories = usual.groupBy("issns").agg(F.array_join(F.array_sort(F.collect_set("broad_category")), "; ").alias("categories"))
+    return asked.join(totals, "issns", "left").join(categories, "issns", "left").select(
+        "pub_num", "year", F.coalesce("n_journal_papers", F.lit(0)).cast("long").alias("n_journal_papers"), "categories"
+    )
+
+
 def taxonomy_summary(papers: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Papers in WoS, and the taxonomy's distinct broad categories and research areas, in one pass."""
     paper_rows = in_wos(papers).select(

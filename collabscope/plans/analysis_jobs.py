@@ -87,6 +87,15 @@ def category_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _predicted_categories(spark, tables_dir, out_dir)[1]
 
 
+def categorize_scopus_papers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Broad categories for papers found only in Scopus, taken from their journal's papers in WoS."""
+    c = Corpus(spark, tables_dir)
+    papers = write_stage(c.analysed().select(
+        "pub_num", "year", "datasource", "wos_research_areas", F.col("w.issn").alias("issn_w"), F.col("s.issn").alias("issn_s")
+    ), f"{out_dir or new_work_dir(spark, 'journals')}/papers")
+    return tr.journal_categories(papers, tr.classify_areas(papers, c.table("research_areas")))
+
+
 def keyword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned keyword occurrences of analysed papers in the early and late periods."""
     return tr.keyword_tokens(Corpus(spark, tables_dir).analysed())

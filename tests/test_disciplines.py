@@ -1,16 +1,20 @@
-"""Categories learnt from words: right where words tell, the most frequent one where they don't.
+"""Categories learnt from words: right where words tell, the most frequent one where they don't; and those of journals.
 
 All texts are made up for the tests.
 """
 
 from __future__ import annotations
 
+import os
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from collabscope.operators.disciplines import predict_categories, text_features
+from collabscope.operators.trends import issn_keys
 from collabscope.plans import analysis_jobs, imports
 
 TOPICS = {"Physics": ["quark", "lepton", "boson", "photon"], "Medicine": ["fever", "vaccine", "dose"], "Law": ["court", "statute"]}
@@ -65,3 +69,31 @@ def test_every_multidisciplinary_paper_gets_a_category(spark, small_dir, scratch
     assert {r[0] for r in found.select("predicted_category").distinct().collect()} <= names
     report = spark.read.parquet(f"{scratch}/accuracy").first()
     assert report["n_papers"] > 0 and report["share_right"] == report["share_most_frequent"]
+
+
+def _issns(text):
+    return {"".join(i.split()).replace("-", "").upper() for i in re.split("[;,]", text or "")} - {""}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_papers_only_in_scopus_get_the_categories_of_their_journal(spark, data_root, folder, scratch):
+    tables = os.path.join(data_root, folder)
+    got = {r["pub_num"]: tuple(r)[1:] for r in analysis_jobs.categorize_scopus_papers(spark, tables, scratch).collect()}
+    papers = spark.read.parquet(f"{scratch}/papers").collect()
+    areas = {}
+    for r in analysis_jobs.classify_areas(spark, tables).collect():
+        areas.setdefault(r["pub_num"], []).append((r["research_area"], r["broad_category"]))
+    wos = [(areas.get(p["pub_num"], []), _issns(p["issn_w"])) for p in papers if p["datasource"] != "Scopus"]
+    want = {}
+    for p in papers:
+        if p["datasource"] == "Scopus":
+            same = [found for found, issns in wos if issns & _issns(p["issn_s"])]
+            counts = Counter(area for found in same for area in found)
+            names = sorted({broad for (_, broad), n in counts.items() if broad and 2 * n > len(same)})
+            want[p["pub_num"]] = (p["year"], len(same), "; ".join(names) or None)
+    assert got == want and any(w[2] for w in want.values())
+
+
+def test_issn_keys(spark):
+    frame = spark.createDataFrame([("1234-567x; 1234567X,,\u00a02222 - 3333 ",), ("",), (None,)], "issn string")
+    assert [r[0] for r in frame.select(issn_keys("issn")).collect()] == [["1234567X", "22223333"], [], []]
