@@ -43,7 +43,9 @@ class Corpus:
 
     @cached_property
     def mappings(self) -> dict[str, dict[str, str]]:
-        return rec.column_mappings(self.table("column_mappings"))
+        """The mappings of columns that the exports have, however many others the table holds."""
+        names = {c.lower() for name in ("wos_records", "scopus_records") for c in self.table(name).columns}
+        return rec.column_mappings(self.table("column_mappings").where(F.lower("source_name").isin(sorted(names))))
 
     @property
     def wos_mapping(self) -> dict[str, str]:

@@ -46,6 +46,13 @@ def test_refresh_equals_merging_everything_again(spark, tables, enlarged, scratc
     assert got.where("change = 'updated'").select(columns).join(before, columns, "left_semi").isEmpty()
 
 
+def test_a_mapping_table_may_be_long(spark, small_dir):
+    old = Corpus(spark, small_dir)
+    others = spark.range(100_001).selectExpr("'wos' source", "concat('unused ', id) source_name", "'x' name_to")
+    mappings = old.table("column_mappings").unionByName(others)
+    assert Corpus(spark, small_dir, tables={"column_mappings": mappings}).mappings == old.mappings
+
+
 def test_only_named_dois_are_merged_again(spark, small_dir):
     old = Corpus(spark, small_dir)
     known = old.merged(with_ids=False).where("datasource = 'Both'").select("doi").first()["doi"]
