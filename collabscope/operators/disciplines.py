@@ -34,6 +34,17 @@ def text_features(keywords: str, abstract: str) -> Column:
     return F.array_sort(F.array_distinct(F.array_remove(both, "; ")))
 
 
+def papers_of_one_category(papers: DataFrame, areas: DataFrame) -> DataFrame:
+    """``papers`` with the ``category`` of those whose ``areas`` have exactly one broad category.
+
+    Both sides are shuffled: the words of papers take many times the memory of the file
+    that holds them, so a broadcast chosen by file size can fill the driver.
+    """
+    named = areas.where("broad_category IS NOT NULL").groupBy("pub_num")
+    single = named.agg(F.min("broad_category").alias("category"), F.max("broad_category").alias("last")).where("category = last")
+    return papers.join(single.drop("last").hint("merge"), "pub_num")
+
+
 @dataclass(frozen=True)
 class CategoryAccuracy:
     """Shares of papers set aside from learning whose category is right."""

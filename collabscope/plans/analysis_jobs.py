@@ -61,9 +61,7 @@ def _predicted_categories(spark: SparkSession, tables_dir: str, out_dir: str | N
         "pub_num", "datasource", "wos_research_areas", (F.col("w.wos_categories") == tr.MULTIDISCIPLINARY).alias("asked"),
         disciplines.text_features("w.author_keywords", "w.abstract").alias("words"),
     ), f"{folder}/papers")
-    areas = tr.classify_areas(papers, c.table("research_areas")).where("broad_category IS NOT NULL")
-    single = areas.groupBy("pub_num").agg(F.min("broad_category").alias("category"), F.max("broad_category").alias("last"))
-    others = papers.where("NOT coalesce(asked, false)").join(single.where("category = last"), "pub_num")
+    others = disciplines.papers_of_one_category(papers.where("NOT coalesce(asked, false)"), tr.classify_areas(papers, c.table("research_areas")))
     both = others.select("pub_num", "words", "category").unionAll(papers.where("asked").select("pub_num", "words", F.lit(None)))
     predicted, accuracy = disciplines.predict_categories(both, folder)
     report = spark.createDataFrame(

@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from collabscope.operators.disciplines import predict_categories, text_features
+from collabscope.operators.disciplines import papers_of_one_category, predict_categories, text_features
 from collabscope.operators.trends import issn_keys
 from collabscope.plans import analysis_jobs, imports
 
@@ -54,6 +54,17 @@ def test_few_categories(spark, scratch, categories, answer):
     assert accuracy.n_papers == 0
 
 
+def test_texts_are_not_broadcast_to_learn_from(spark, scratch):
+    spark.range(4).selectExpr("id pub_num", "array('a', 'b') words").write.parquet(f"{scratch}/papers")
+    areas = spark.createDataFrame(
+        [(0, "a", "Law"), (0, "b", "Law"), (1, "a", "Law"), (1, "c", "Physics"), (2, "d", None), (3, "d", None), (3, "c", "Physics")],
+        "pub_num long, research_area string, broad_category string",
+    )
+    found = papers_of_one_category(spark.read.parquet(f"{scratch}/papers"), areas)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(0, ["a", "b"], "Law"), (3, ["a", "b"], "Physics")]
+
+
 def test_text_features(spark):
     frame = spark.createDataFrame([("Ab c;  AB  C ;; é", "Éa été-x été"), (None, None)], "k string, a string")
     assert [r[0] for r in frame.select(text_features("k", "a")).collect()] == [["; ab c", "; é", "été"], []]
