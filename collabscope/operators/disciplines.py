@@ -24,6 +24,8 @@ from collabscope.sources.tables import collect_lookup
 FEATURES = 1 << 16
 # Papers are dealt into this many parts by their words: one tests the answers, one settles whether to trust the model.
 PARTS = 5
+# Occurrences added to each feature of each label; one would outweigh the words of a few hundred papers.
+SMOOTHING = 0.01
 
 
 def text_features(keywords: str, abstract: str) -> Column:
@@ -59,7 +61,7 @@ def _fitted(papers: DataFrame, labels: int) -> NaiveBayesModel:
     spark = papers.sparkSession
     every = spark.createDataFrame([(float(n), Vectors.sparse(FEATURES, {}), 1e-6) for n in range(labels)], ["label", "features", "weight"])
     rows = papers.select("label", "features", F.lit(1.0).alias("weight")).unionAll(every)
-    return NaiveBayes(weightCol="weight").fit(rows)
+    return NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(rows)
 
 
 def _shares_right(model: NaiveBayesModel, papers: DataFrame, frequent: float) -> tuple[int, float | None, float | None]:
