@@ -51,6 +51,27 @@ def test_csv_export_round_trip(spark, scratch):
     assert all(line == "pub_num,text,value" for line in first_lines)
 
 
+def test_numbered_csv_parts_are_in_order_and_computed_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "NUMBERS_PER_FILE", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Numbers 21 to 30 are missing.
+    df = spark.range(45, 0, -1).where("id NOT BETWEEN 21 AND 30").mapInArrow(seen, "id long")
+    path = sinks.export_csv(df, f"{scratch}/numbered", order_by=["id"], last_number=45)
+    assert computed.value == 35
+    parts = [[int(line) for line in open(p).read().split()[1:]] for p in sorted(glob.glob(f"{path}/part-*.csv"))]
+    assert parts == [[*range(1, 11)], [*range(11, 21)], [*range(31, 41)], [*range(41, 46)]]
+    late = sinks.export_csv(df.where("id > 30"), f"{scratch}/late", order_by=["id"], last_number=45)
+    assert sorted(int(row.id) for row in sinks.read_csv_export(spark, late).collect()) == [*range(31, 46)]
+    none = sinks.export_csv(df.limit(0), f"{scratch}/none", order_by=["id"], last_number=0)
+    assert sinks.read_csv_export(spark, none).columns == ["id"]
+
+
 def test_recompress_parquet(spark, scratch):
     df = spark.createDataFrame(ROWS, SCHEMA)
     df.write.parquet(f"{scratch}/src")
