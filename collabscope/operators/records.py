dedupe_wos_by_citations: count identical records by a hash of the row

Symptom: Choosing one WoS record per DOI shuffled whole records twice and read them three times.
Evidence: Removing identical rows took a shuffle of every column (75 MB at 0.04 GB), read once for the count and once for the winners, which were then shuffled by DOI (72 MB).
Fix: Identical rows stay, marked by a 64-bit hash of the raw row. One of them can win as well as another, and the count takes DOI and hash only. The export is scanned twice for this. Nothing is broadcast, and a DOI with many records is still cut to one row per task before the shuffle.
Effect: at 1 GB of input CPU 219 -> 206 s, shuffle 1.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 272 -> 206 MB; at 6 GB of input CPU 564 -> 504 s, shuffle 8.88 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 4.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 231 -> 214 s, shuffle 1.50 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.81 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 272 -> 206 MB.

@@ -70,6 +70,9 @@ SCOPUS_ONLY = (
     "conference_code",
 )
 
+# Marks identical raw rows, see ``scoped_records``.
+ROW_HASH = "row_hash"
+
 WOS = "WoS"
 SCOPUS = "Scopus"
 BOTH = "Both"
@@ -148,15 +151,23 @@ def in_scope(df: DataFrame, text_col: str, pair: CountryPair = config.DEFAULT_PA
 
 
 def scoped_records(
-    raw: DataFrame, mapping: dict[str, str], scope_text_col: str, pair: CountryPair = config.DEFAULT_PAIR
+    raw: DataFrame, mapping: dict[str, str], scope_text_col: str, pair: CountryPair = config.DEFAULT_PAIR, mark_copies: bool = False
 ) -> DataFrame:
     """Identical raw rows removed, harmonized, and only records naming both countries.
 
     Whole-row duplicates are removed **before** columns are dropped, so rows
     that differ only in a dropped column both stay. ``scope_text_col`` is a
     harmonized column name.
+
+    Removing them shuffles whole records. With ``mark_copies`` they stay instead, with the
+    same ``ROW_HASH``, by which the deduplication by DOI counts them once.
     """
-    return in_scope(harmonize_columns(raw.distinct(), mapping), scope_text_col, pair)
+    if not mark_copies:
+        return in_scope(harmonize_columns(raw.distinct(), mapping), scope_text_col, pair)
+    # A null leaves the hash as it was, so where the nulls are is hashed too.
+    names = [F.col(f"`{name}`") for name in raw.columns]
+    row_hash = F.xxhash64(*names, *[name.isNull() for name in names])
+    return in_scope(harmonize_columns(raw.withColumn(ROW_HASH, row_hash), mapping), scope_text_col, pair)
 
 
 # ---------------------------------------------------------------- dedupe
@@ -169,19 +180,21 @@ def pick_winner(df: DataFrame, key: str, ordering: Sequence[Column], count_col:
     limit before the shuffle, so a key held by a huge share of the rows is cut
     to one row per map task. The count comes from a separate partially
     aggregated ``groupBy``; both sides end up partitioned by the key, so the
-    join that puts them together needs no further shuffle.
+    join that puts them together needs no further shuffle. Rows of a key with the
+    same ``ROW_HASH``, if there is one, are counted once.
     """
     w = Window.partitionBy(key).orderBy(*ordering)
-    winners = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    winners = df.drop(ROW_HASH).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     if count_col is None:
         return winners
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    counted = df.select(key, ROW_HASH).distinct() if ROW_HASH in df.columns else df
+    counts = counted.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return winners.join(counts, key, "inner")
 
 
 def _tiebreak(df: DataFrame, used: Sequence[str]) -> list[Column]:
     """Ascending, nulls-last order on the columns not used by the ranking, so ties are stable."""
-    return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
+    return [F.col(c).asc_nulls_last() for c in df.columns if c not in (*used, ROW_HASH)]
 
 
 def doi_key(df: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ class Corpus:
 
     @cached_property
     def wos_scoped(self) -> DataFrame:
-        """Distinct, harmonized WoS records whose addresses name both countries."""
-        return rec.scoped_records(self.table("wos_records"), self.wos_mapping, "addresses_w", self.pair)
+        """Harmonized WoS records whose addresses name both countries; identical rows are marked."""
+        return rec.scoped_records(self.table("wos_records"), self.wos_mapping, "addresses_w", self.pair, mark_copies=True)
 
     @cached_property
     def scopus_scoped(self) -> DataFrame:

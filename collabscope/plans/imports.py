@@ -165,7 +165,8 @@ def write_merged_stage(c: Corpus, out_dir: str | None = None) -> tuple[str, Data
     out_dir = out_dir or new_work_dir(c.spark, "merged-stage")
     merged = c.merged()
     merged.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/papers")
-    missing = c.wos_scoped.filter(F.col("doi").isNull()).select(F.lit(rec.WOS).alias("source"), "*").unionByName(
+    wos_missing = c.wos_scoped.filter(F.col("doi").isNull()).distinct().drop(rec.ROW_HASH)
+    missing = wos_missing.select(F.lit(rec.WOS).alias("source"), "*").unionByName(
         c.scopus_scoped.filter(F.col("doi").isNull()).select(F.lit(rec.SCOPUS).alias("source"), "*"),
         allowMissingColumns=True,
     )

@@ -161,3 +161,24 @@ def test_provenance_counts_add_up_to_distinct_dois(spark, small_dir):
     assert counts.get("Both", 0) + counts.get("WoS", 0) == w.count()
     assert counts.get("Both", 0) + counts.get("Scopus", 0) == s.count()
     assert sum(counts.values()) == w.union(s).distinct().count()
+
+
+def test_identical_records_are_counted_once_without_shuffling_them_whole_for_it(spark):
+    # Made up: copies, rows that differ only in a dropped column or in which cell is null, and one without a DOI.
+    text = "Univ A, Switzerland; Inst B, India"
+    rows = [
+        ("10.1/A", "t", text, "1", None, "x"), ("10.1/A", "t", text, "1", None, "x"), ("10.1/a", "t", text, None, "1", "x"),
+        ("10.1/a", "t", text, "1", None, "y"), ("10.2/b", None, text, None, None, None), ("10.2/b", None, text, None, None, None),
+        ("10.2/b", "t", "Univ A, Switzerland", None, None, None), (None, "t", text, "1", None, "x"),
+    ]
+    raw = spark.createDataFrame(rows, "doi string, orcids string, addresses string, times_cited string, page_count string, note string")
+    raw = raw.withColumn("author_keywords", F.lit("k")).repartition(3)
+    mapping = {"addresses": "addresses_w", "note": "IGNORE"}
+    removed, marked = (
+        rec.dedupe_wos_by_citations(rec.scoped_records(raw, mapping, "addresses_w", mark_copies=mark)) for mark in (False, True)
+    )
+    assert removed.columns == marked.columns
+    assert sorted(marked.collect()) == sorted(removed.collect())
+    assert {row.doi: row.n_records for row in marked.collect()} == {"10.1/a": 3, "10.2/b": 1}
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "addresses" in line]
